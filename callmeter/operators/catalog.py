@@ -16,9 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PRICE_DECIMAL = "decimal(18,6)"
-UNITS_DECIMAL = "decimal(38,18)"
-CHARGE_DECIMAL = "decimal(38,12)"
+PRICE_DECIMAL = "decimal(12,6)"
 
 INVALID_TIER = "Invalid Tier"
 
@@ -73,8 +71,9 @@ def flat_rates(accepted: DataFrame) -> DataFrame:
                     rate["serviceType"].alias("serviceType"),
                     _rounded_price(rate["unitPrice"]).cast("double").alias("unit_price"),
                     rate["freeUnitsPerCycle"].alias("free_units"),
-                    F.coalesce(F.size(rate["tieredPricing"]), F.lit(0)).cast("int").alias("tier_count"))
-            .withColumn("tier_count", F.greatest(F.col("tier_count"), F.lit(0))))
+                    F.when(F.col("rate_index").isNotNull(),
+                           F.greatest(F.coalesce(F.size(rate["tieredPricing"]), F.lit(0)), F.lit(0)))
+                    .cast("int").alias("tier_count")))
 
 
 def _bands(rate):

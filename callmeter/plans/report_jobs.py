@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from callmeter.operators import reports
-from callmeter.plans.billing import monthly_bills
+from callmeter.operators import reports, usage
+from callmeter.operators.ranking import with_positions
+from callmeter.plans.billing import monthly_bills, usage_totals_run
 from callmeter.sources.tables import read_table
 
 DEFAULT_PLAN = "3"
@@ -72,3 +74,11 @@ def usage_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def usage_quartiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.usage_quartiles_approx(usage_long(spark, tables_dir))
+
+
+def usage_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parties ranked within each service by monthly usage, heaviest first (ties by party text, null last)."""
+    totals = usage_totals_run(spark, tables_dir).select("service", "party", "usage")
+    ranked = with_positions(totals, [F.col("usage").desc_nulls_last(), F.col("party").asc_nulls_last()],
+                            ["service"])
+    return ranked.select("service", "position", "party", "usage")
