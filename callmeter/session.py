@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -55,4 +56,6 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="callmeter-"))
         root = spark.sparkContext.getCheckpointDir()
+    if root.startswith("file:"):
+        root = urlparse(root).path
     return os.path.join(root, *parts) if parts else root
