@@ -397,6 +397,16 @@ SELECT u.customer_id, u.customerName, u.service, u.usage
 FROM usage_long u JOIN dist d USING (service)
 WHERE u.usage < round(d.low, 6) OR u.usage > round(d.high, 6)"""
 
+INVOICE_RUN = BILLS + """
+SELECT substr(sha256(CAST(customer_id AS VARCHAR) || '|2026-04'), 1, 24) AS invoice_id,
+       CAST(customer_id AS VARCHAR) AS customer_id, customerName AS customer_name,
+       subscriptionType AS subscription_type, '2026-05-01' AS billing_date,
+       {'total': total_charge, 'voice': voice_charge, 'sms': sms_charge, 'data': data_charge} AS charges,
+       {'voice_minutes': voice_usage, 'sms_count': sms_usage, 'data_mb': data_usage} AS usage,
+       'invoice_' || substr(sha256(CAST(customer_id AS VARCHAR) || '|2026-04'), 1, 24) || '.html' AS html_object,
+       'invoice_' || substr(sha256(CAST(customer_id AS VARCHAR) || '|2026-04'), 1, 24) || '.pdf' AS pdf_object
+FROM bills"""
+
 ALL = {
     "usage_totals_run": USAGE_TOTALS_RUN,
     "voice_total_duration": VOICE_TOTAL_DURATION,
@@ -428,4 +438,5 @@ ALL = {
     "usage_long": USAGE_LONG,
     "usage_distribution": USAGE_DISTRIBUTION,
     "usage_outliers": USAGE_OUTLIERS,
+    "invoice_run": INVOICE_RUN,
 }
