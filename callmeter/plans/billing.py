@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from callmeter import session
 from callmeter.operators import catalog, rating, usage
 from callmeter.plans import cycle
-from callmeter.schemas import SMS, VOICE
 from callmeter.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
