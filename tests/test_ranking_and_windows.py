@@ -96,3 +96,23 @@ def test_upsert_latest_change_wins(spark):
     assert got[1]["customerName"] == "a"
     assert (got[2]["customerName"], got[2]["ratePlanId"], got[2]["status"]) == ("b3", None, "terminated")
     assert got[3]["customerName"] == "c"
+
+
+def test_approximate_quartiles_within_rank_error(spark, sf001):
+    from callmeter.plans import report_jobs
+
+    long = report_jobs.usage_long(spark, sf001)
+    values = {}
+    for r in long.select("service", "usage").collect():
+        values.setdefault(r["service"], []).append(r["usage"])
+    for row in report_jobs.usage_quartiles_approx(spark, sf001).collect():
+        vals = sorted(values[row["service"]])
+        n = len(vals)
+        assert row["n"] == n
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            q = row[name]
+            assert q in vals
+            below = sum(1 for v in vals if v < q)
+            at_most = sum(1 for v in vals if v <= q)
+            # Some rank held by the value q lies within 0.01 * n of p * n.
+            assert below - 0.01 * n <= p * n <= at_most + 0.01 * n, (name, q, below, at_most, p * n)
