@@ -12,9 +12,10 @@ What keeps the join small:
 * Prefix: a pair that agrees in ``min_matches`` coordinates must meet under one
   of the rarest values of either, so only those are posted.  Values of one
   document, and documents with too few shared values, drop out.
-* Skip: every posting list is first compared with its smallest member alone.
-  Pairs already connected that way are skipped later; only documents that are
-  still apart are paired within a list.
+* Skip: every posting list is first compared with its smallest member alone,
+  then with a few others.  Pairs already connected that way are skipped.
+* What is still apart in the end is paired within short lists, and compared
+  block by block within long ones, so that no long list is written out in pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from callmeter.llm.words import hash_words, mix, split_words, text_slices
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 4096
+HEADS, CROWD = 8, 64
 
 
 @dataclass(frozen=True)
@@ -123,6 +125,66 @@ def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, settings: J
     return both.filter(100 * common >= settings.similarity_pct * union).select("a", "b")
 
 
+def _apart(posts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Postings ``key, node, part`` under keys that still hold documents of several groups."""
+    placed = posts.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
+    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
+    return placed.join(split, "key", "left_semi")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+
+
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections between two lists of sets."""
+    rows = np.repeat(np.arange(len(left) + len(right)), [len(x) for x in (*left, *right)])
+    codes, seen = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)[1:]
+    place = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[codes]
+    order = np.argsort(place, kind="stable")[np.count_nonzero(place < 0):]
+    rows, place = rows[order], place[order]
+    total = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, BLOCK):
+        part = slice(*np.searchsorted(place, [start, start + BLOCK]))
+        holds = np.zeros((len(left) + len(right), BLOCK), np.float32)
+        holds[rows[part], place[part] - start] = 1
+        total += holds[:len(left)] @ holds[len(left):].T
+    return total
+
+
+def _block_rows(batches: Iterator[pa.RecordBatch], similarity_pct: int) -> Iterator[pa.RecordBatch]:
+    """Similar pairs of different groups between two blocks of documents."""
+    for batch in batches:
+        for one, two in zip(batch.column(0), batch.column(1)):
+            sides = []
+            for block in (one.values, two.values):
+                sets = block.field("shingles")
+                cuts = sets.offsets.to_numpy()
+                flat = sets.values.to_numpy()
+                sides.append((block.field("node").to_numpy(), block.field("part").to_numpy(), [flat[i:j] for i, j in zip(cuts[:-1], cuts[1:])]))
+            (a, part_a, left), (b, part_b, right) = sides
+            common = _common(left, right)
+            union = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])[None, :] - common
+            rows, columns = np.nonzero((100 * common >= similarity_pct * union) & (part_a[:, None] != part_b[None, :]))
+            yield pa.RecordBatch.from_arrays([pa.array(a[rows]), pa.array(b[columns])], ["a", "b"])
+
+
+def _crowded_links(crowded: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links within long posting lists ``crowded(key, posted, node, part)``, compared in blocks.
+
+    A list of documents that are all nearly similar has very many pairs; only
+    blocks of documents are joined, and only links leave a task.
+    """
+    sets = texts.join(crowded.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
+        partial(_set_rows, width=settings.shingle_words), "doc_id long, shingles array<long>")
+    blocks = (crowded.join(sets, F.col("node") == F.col("doc_id"))
+              .groupBy("key", F.pmod(F.xxhash64("node"), F.ceil(F.col("posted") / CROWD)).alias("block"))
+              .agg(F.collect_list(F.struct("node", "part", "shingles")).alias("docs")))
+    blocks = stored(blocks)
+    pairs = blocks.toDF("key", "block", "one").join(blocks.toDF("key", "other", "two"), "key").filter("block <= other")
+    return pairs.select("one", "two").mapInArrow(partial(_block_rows, similarity_pct=settings.similarity_pct), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Group the documents whose shingle sets are similar, directly or through others.
 
@@ -144,16 +206,20 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     posts = stored(_postings(classes, settings))
 
     heads = posts.groupBy("key").agg(F.min("node").alias("a"))
-    first = posts.join(heads, "key").filter("node != a").select("a", F.col("node").alias("b")).distinct()
-    links = stored(_similar(first, classes, texts, settings))
-    grouped = connected_components(links)
-
-    placed = posts.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
-    apart = placed.join(split, "key", "left_semi")
-    rest = (apart.toDF("key", "a", "part_a").join(apart.toDF("key", "b", "part_b"), "key")
-            .filter("a < b and part_a != part_b").select("a", "b").distinct().join(first, ["a", "b"], "left_anti"))
-    more = _similar(rest, classes, texts, settings)
+    tried = posts.join(heads, "key").filter("node != a").select("a", F.col("node").alias("b")).distinct()
+    links = stored(_similar(tried, classes, texts, settings))
+    apart = stored(_apart(posts, connected_components(links)))
+    heads = (apart.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(HEADS)))
+             .agg(F.min(F.struct("node", "part")).alias("head")))
+    pairs = _ordered(apart.join(heads, "key").filter("part != head.part").select("node", F.col("head.node").alias("other")))
+    links = stored(links.union(_similar(pairs, classes, texts, settings)))
+
+    apart = _apart(posts, connected_components(links))
+    lengths = apart.groupBy("key").agg(F.count("*").alias("posted"))
+    apart = stored(apart.join(lengths, "key"))
+    few = apart.filter(F.col("posted") <= CROWD).select("key", "node", "part")
+    rest = _ordered(few.join(few.toDF("key", "other", "other_part"), "key").filter("node < other and part != other_part").select("node", "other"))
+    more = _similar(rest, classes, texts, settings).union(_crowded_links(apart.filter(F.col("posted") > CROWD), texts, settings))
 
     copies = usable.join(classes.select("set_print", "node"), "set_print").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.union(more).union(copies))
