@@ -109,17 +109,12 @@ def _postings(classes: DataFrame, settings: JoinSettings) -> DataFrame:
                          .alias("post")).select("node", "post.key", "post.posted")
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+def _similar(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Keep the pairs ``(a, b)`` that agree in enough coordinates and whose full sets are similar."""
-    own = classes.select("node", "n_shingles", "keys")
-    agreed = (pairs.join(own.toDF("a", "size_a", "keys_a"), "a").join(own.toDF("b", "size_b", "keys_b"), "b")
+    agreed = (pairs.join(profiles.toDF("a", "size_a", "keys_a"), "a").join(profiles.toDF("b", "size_b", "keys_b"), "b")
               .filter(100 * F.least("size_a", "size_b") >= settings.similarity_pct * F.greatest("size_a", "size_b"))
               .filter(F.size(F.array_intersect("keys_a", "keys_b")) >= settings.min_matches).select("a", "b"))
-    agreed = stored(agreed)
-    named = agreed.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(named, "doc_id", "left_semi").mapInArrow(
-        partial(_set_rows, width=settings.shingle_words), "doc_id long, shingles array<long>")
-    both = agreed.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    both = stored(agreed).join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - common
     return both.filter(100 * common >= settings.similarity_pct * union).select("a", "b")
@@ -169,14 +164,12 @@ def _block_rows(batches: Iterator[pa.RecordBatch], similarity_pct: int) -> Itera
             yield pa.RecordBatch.from_arrays([pa.array(a[rows]), pa.array(b[columns])], ["a", "b"])
 
 
-def _crowded_links(crowded: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+def _crowded_links(crowded: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Links within long posting lists ``crowded(key, posted, node, part)``, compared in blocks.
 
     A list of documents that are all nearly similar has very many pairs; only
     blocks of documents are joined, and only links leave a task.
     """
-    sets = texts.join(crowded.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
-        partial(_set_rows, width=settings.shingle_words), "doc_id long, shingles array<long>")
     blocks = (crowded.join(sets, F.col("node") == F.col("doc_id"))
               .groupBy("key", F.pmod(F.xxhash64("node"), F.ceil(F.col("posted") / CROWD)).alias("block"))
               .agg(F.collect_list(F.struct("node", "part", "shingles")).alias("docs")))
@@ -207,19 +200,25 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
     heads = posts.groupBy("key").agg(F.min("node").alias("a"))
     tried = posts.join(heads, "key").filter("node != a").select("a", F.col("node").alias("b")).distinct()
-    links = stored(_similar(tried, classes, texts, settings))
+    # Whoever shares a posting list is in one of these pairs.  Texts are read once more for their full sets.
+    tried = stored(tried)
+    met = stored(tried.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    profiles = stored(classes.join(met, "node", "left_semi").select("node", "n_shingles", "keys"))
+    sets = stored(texts.join(met, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
+        partial(_set_rows, width=settings.shingle_words), "doc_id long, shingles array<long>"))
+    links = stored(_similar(tried, profiles, sets, settings))
     apart = stored(_apart(posts, connected_components(links)))
     heads = (apart.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(HEADS)))
              .agg(F.min(F.struct("node", "part")).alias("head")))
     pairs = _ordered(apart.join(heads, "key").filter("part != head.part").select("node", F.col("head.node").alias("other")))
-    links = stored(links.union(_similar(pairs, classes, texts, settings)))
+    links = stored(links.union(_similar(pairs, profiles, sets, settings)))
 
     apart = _apart(posts, connected_components(links))
     lengths = apart.groupBy("key").agg(F.count("*").alias("posted"))
     apart = stored(apart.join(lengths, "key"))
     few = apart.filter(F.col("posted") <= CROWD).select("key", "node", "part")
     rest = _ordered(few.join(few.toDF("key", "other", "other_part"), "key").filter("node < other and part != other_part").select("node", "other"))
-    more = _similar(rest, classes, texts, settings).union(_crowded_links(apart.filter(F.col("posted") > CROWD), texts, settings))
+    more = _similar(rest, profiles, sets, settings).union(_crowded_links(apart.filter(F.col("posted") > CROWD), sets, settings))
 
     copies = usable.join(classes.select("set_print", "node"), "set_print").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     found = connected_components(links.union(more).union(copies))
