@@ -173,7 +173,6 @@ def _crowded_links(crowded: DataFrame, sets: DataFrame, settings: JoinSettings)
     blocks = (crowded.join(sets, F.col("node") == F.col("doc_id"))
               .groupBy("key", F.pmod(F.xxhash64("node"), F.ceil(F.col("posted") / CROWD)).alias("block"))
               .agg(F.collect_list(F.struct("node", "part", "shingles")).alias("docs")))
-    blocks = stored(blocks)
     pairs = blocks.toDF("key", "block", "one").join(blocks.toDF("key", "other", "two"), "key").filter("block <= other")
     return pairs.select("one", "two").mapInArrow(partial(_block_rows, similarity_pct=settings.similarity_pct), "a long, b long").distinct()
 
