@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time text: date, 'T' or a space, time with optional seconds
 # and fraction, then 'Z', a numeric offset, or nothing (read as UTC).
 ISO_DATETIME = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d{1,9})?"
-    r"(Z|[+-]\d{2}(:?\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2})?(\.\d+)?"
+    r"(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
 
 # A subscriber reference in a CDR: optional sign and decimal digits once the
 # surrounding spaces are trimmed.
-NUMERIC_ID = r"^[+-]?[0-9]+$"
+NUMERIC_ID = r"^[+-]?[0-9]+\z"
 
 
 def parse_event_time(text: Column) -> Column:

@@ -88,7 +88,7 @@ def _bands(rate):
     tiered = F.transform(ordered, lambda t, i: F.struct(
         F.when(i == 0, F.lit(0)).otherwise(ordered[i - 1]["upToUnits"]).cast("bigint").alias("lower_units"),
         F.when(i == n - 1, F.lit(None)).otherwise(t["upToUnits"]).cast("bigint").alias("upper_units"),
-        _rounded_price(t["pricePerUnit"]).alias("price"),
+        _rounded_price(F.coalesce(t["pricePerUnit"], F.lit(0.0))).alias("price"),
     ))
     flat = F.array(F.struct(
         F.lit(0).cast("bigint").alias("lower_units"),

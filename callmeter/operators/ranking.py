@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callmeter.session import stored
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -35,11 +37,13 @@ def with_positions(df: DataFrame, order: list[Column], group_cols: list[str] | N
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
-    tagged = (df.repartitionByRange(parts, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), _LOCAL_BITS)))
+    # The range boundaries come from a sample.  The numbered rows are stored, so
+    # that the counts below belong to the same boundaries as the rows.
+    tagged = stored(df.repartitionByRange(parts, *keys)
+                    .sortWithinPartitions(*keys)
+                    .withColumn("_part", F.spark_partition_id())
+                    .withColumn("_local", F.monotonically_increasing_id()
+                                - F.shiftleft(F.spark_partition_id().cast("bigint"), _LOCAL_BITS)))
     stats = tagged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")

@@ -6,7 +6,7 @@ import os
 import tempfile
 from urllib.parse import urlparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Event times are UTC instants and subscriber
 # records carry local date-times, so the session time zone is pinned to UTC.
@@ -42,6 +42,12 @@ def build_session(app_name: str = "callmeter", master: str | None = None,
     return configure(builder.getOrCreate())
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write a table once to the shared checkpoint folder and read it from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the cluster's shared checkpoint folder.
 
