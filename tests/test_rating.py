@@ -14,7 +14,7 @@ def _rate(service, price, free, tiers=None):
             "tieredPricing": None if tiers is None else [{"upToUnits": b, "pricePerUnit": p} for b, p in tiers]}
 
 
-# A small made-up catalog: flat, tiered, reversed tiers, empty tiers, duplicate service, service 4.
+# Plans 1 to 3 are the default tariffs; the later ones are invented for the test: flat, tiered, reversed tiers, empty tiers, duplicate service, service 4.
 PLANS = [
     (1, "Basic", [_rate(1, 0.02, 100), _rate(2, 0.50, 20), _rate(3, 0.10, 300)]),
     (2, "Premium", [_rate(1, 0.01, 200), _rate(2, 0.30, 50, [(100, 0.30), (500, 0.25)]),

@@ -41,21 +41,21 @@ def test_stream_equals_batch_across_restart_and_replay(spark, odd_dir, scratch_d
     # First run sees two files, then stops.
     for f in files[:2]:
         os.rename(f, os.path.join(inbox, os.path.basename(f)))
-    first = mediation_stream.run_mediation_stream(spark, inbox, out, checkpoint, ingest_time=INGEST)
+    first = mediation_stream.run_mediation_stream(spark, inbox, out, checkpoint, ingest_time=INGEST, files_per_trigger=1)
     assert first.count() > 0
 
     # The rest arrives; the last batch of the second run is replayed as if the
     # job died after writing its output but before committing it.
     for f in files[2:]:
         os.rename(f, os.path.join(inbox, os.path.basename(f)))
-    mediation_stream.run_mediation_stream(spark, inbox, out, checkpoint, ingest_time=INGEST)
+    mediation_stream.run_mediation_stream(spark, inbox, out, checkpoint, ingest_time=INGEST, files_per_trigger=1)
     commits = sorted(int(n) for n in os.listdir(os.path.join(checkpoint, "commits")) if n.isdigit())
     last = commits[-1]
     os.remove(os.path.join(checkpoint, "commits", str(last)))
     crc = os.path.join(checkpoint, "commits", f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    final = mediation_stream.run_mediation_stream(spark, inbox, out, checkpoint, ingest_time=INGEST)
+    final = mediation_stream.run_mediation_stream(spark, inbox, out, checkpoint, ingest_time=INGEST, files_per_trigger=1)
 
     expected = _batch_result(spark, odd_dir)
     assert final.count() == expected.count()
