@@ -12,8 +12,8 @@ What keeps the join small:
 * Prefix: a pair that agrees in ``min_matches`` coordinates must meet under one
   of the rarest values of either, so only those are posted.  Values of one
   document, and documents with too few shared values, drop out.
-* Skip: every posting list is first compared with its smallest member alone,
-  then with a few others.  Pairs already connected that way are skipped.
+* Skip: every posting list is first compared with its smallest member alone.
+  Pairs already connected that way are skipped.
 * What is still apart in the end is paired within short lists, and compared
   block by block within long ones, so that no long list is written out in pairs.
 """
@@ -35,7 +35,8 @@ from callmeter.llm.words import hash_words, mix, split_words, text_slices
 
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 4096
-HEADS, CROWD = 8, 64
+CROWD = 64
+BLOCK_DOCS, BLOCK_SHINGLES = 256, 1 << 17
 
 
 @dataclass(frozen=True)
@@ -121,10 +122,10 @@ def _similar(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, settings: J
 
 
 def _apart(posts: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Postings ``key, node, part`` under keys that still hold documents of several groups."""
+    """Postings ``key, node, part, posted`` under keys that still hold documents of several groups."""
     placed = posts.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high")
-    return placed.join(split, "key", "left_semi")
+    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("posted"))
+    return placed.join(split.filter("low != high").select("key", "posted"), "key")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -168,12 +169,25 @@ def _crowded_links(crowded: DataFrame, sets: DataFrame, settings: JoinSettings)
     """Links within long posting lists ``crowded(key, posted, node, part)``, compared in blocks.
 
     A list of documents that are all nearly similar has very many pairs; only
-    blocks of documents are joined, and only links leave a task.
+    blocks of documents are joined, and only links leave a task.  Documents of
+    one list share a block when their sets are of like size, so that blocks far
+    apart in size are never compared.  A large part fills blocks of its own,
+    which are compared with the rest of the list but not with each other.
     """
-    blocks = (crowded.join(sets, F.col("node") == F.col("doc_id"))
-              .groupBy("key", F.pmod(F.xxhash64("node"), F.ceil(F.col("posted") / CROWD)).alias("block"))
-              .agg(F.collect_list(F.struct("node", "part", "shingles")).alias("docs")))
-    pairs = blocks.toDF("key", "block", "one").join(blocks.toDF("key", "other", "two"), "key").filter("block <= other")
+    held = crowded.groupBy("key", "part").agg(F.count("*").alias("held"))
+    size = F.size("shingles")
+    room = F.greatest(F.lit(1), F.least(F.lit(BLOCK_DOCS), F.floor(F.lit(BLOCK_SHINGLES) / size)))
+    own = F.col("held") > F.col("room") / 2
+    slots = F.ceil(F.when(own, F.col("held")).otherwise(F.col("posted")) / F.col("room"))
+    blocks = (crowded.join(held, ["key", "part"]).join(sets, F.col("node") == F.col("doc_id"))
+              .withColumn("room", room)
+              .groupBy("key", F.floor(F.log(101 / settings.similarity_pct, size)).alias("band"),
+                       F.when(own, F.col("part")).alias("owner"),
+                       F.pmod(F.xxhash64(F.when(own, F.col("node")).otherwise(F.col("part"))), slots).alias("slot"))
+              .agg(F.collect_list(F.struct("node", "part", "shingles")).alias("docs"))
+              .select("key", "band", "owner", F.struct("band", "owner", "slot").alias("block"), "docs"))
+    pairs = (blocks.toDF("key", "band", "owner", "block", "one").join(blocks.toDF("key", "band2", "owner2", "block2", "two"), "key")
+             .filter("block <= block2 and band2 - band <= 1 and (owner is null or owner2 is null or owner != owner2)"))
     return pairs.select("one", "two").mapInArrow(partial(_block_rows, similarity_pct=settings.similarity_pct), "a long, b long").distinct()
 
 
@@ -206,15 +220,8 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     sets = stored(texts.join(met, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
         partial(_set_rows, width=settings.shingle_words), "doc_id long, shingles array<long>"))
     links = stored(_similar(tried, profiles, sets, settings))
-    apart = stored(_apart(posts, connected_components(links)))
-    heads = (apart.groupBy("key", F.pmod(F.xxhash64("node"), F.lit(HEADS)))
-             .agg(F.min(F.struct("node", "part")).alias("head")))
-    pairs = _ordered(apart.join(heads, "key").filter("part != head.part").select("node", F.col("head.node").alias("other")))
-    links = stored(links.union(_similar(pairs, profiles, sets, settings)))
-
-    apart = _apart(posts, connected_components(links))
-    lengths = apart.groupBy("key").agg(F.count("*").alias("posted"))
-    apart = stored(apart.join(lengths, "key"))
+    known = connected_components(links, turns=1).groupBy("node").agg(F.min("component").alias("component"))
+    apart = stored(_apart(posts, known))
     few = apart.filter(F.col("posted") <= CROWD).select("key", "node", "part")
     rest = _ordered(few.join(few.toDF("key", "other", "other_part"), "key").filter("node < other and part != other_part").select("node", "other"))
     more = _similar(rest, profiles, sets, settings).union(_crowded_links(apart.filter(F.col("posted") > CROWD), sets, settings))

@@ -92,6 +92,7 @@ def test_long_posting_lists_give_the_same_groups(spark, monkeypatch):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     pairs = {r.doc_id: r.component_id for r in minhash_join.near_duplicates(table).collect()}
     monkeypatch.setattr(minhash_join, "CROWD", 4)
+    monkeypatch.setattr(minhash_join, "BLOCK_DOCS", 6)
     assert {r.doc_id: r.component_id for r in minhash_join.near_duplicates(table).collect()} == pairs
 
 
