@@ -20,7 +20,7 @@ from callmeter.functions.columns import subscriber_key
 from callmeter.operators.catalog import PRICE_DECIMAL, plans_for_join
 from callmeter.schemas import DATA, SERVICE_NAMES, SMS, VOICE
 
-UNITS = "decimal(24,12)"
+UNITS = "decimal(32,12)"
 ACCUMULATOR = "decimal(38,18)"
 
 BILL_COLUMNS = ["customer_id", "customerName", "subscriptionType", "total_charge", "voice_charge", "sms_charge",
@@ -34,7 +34,11 @@ def band_charge(chargeable: Column, bands: Column) -> Column:
     def step(acc, band):
         upper = F.coalesce(band["upper_units"].cast(UNITS), chargeable)
         width = F.greatest(F.lit(0).cast(UNITS), F.least(chargeable, upper) - band["lower_units"].cast(UNITS))
-        return (acc + width.cast(UNITS) * band["price"].cast(PRICE_DECIMAL)).cast(ACCUMULATOR)
+        # Whole units and the fraction are priced apart: one product would need more than 38 digits.
+        whole = F.floor(width).cast("decimal(20,0)")
+        price = band["price"].cast(PRICE_DECIMAL)
+        charge = (whole * price).cast(ACCUMULATOR) + ((width - whole).cast("decimal(13,12)") * price).cast(ACCUMULATOR)
+        return (acc + charge).cast(ACCUMULATOR)
 
     return F.aggregate(bands, zero, step)
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  Event times are UTC instants and subscriber
 # records carry local date-times, so the session time zone is pinned to UTC.
+# When a message repeats a key, its last value counts.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

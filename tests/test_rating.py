@@ -66,6 +66,11 @@ def test_golden_charge(spark, accepted, plan, service, units, expected):
     assert bill["total_charge"] == pytest.approx(expected, abs=1e-9)
 
 
+def test_huge_usage_is_billed(spark, accepted):
+    bill = _charges(spark, accepted, 1, data=5e15)
+    assert bill["data_charge"] == pytest.approx(5e14) and bill["total_charge"] == bill["data_charge"]
+
+
 def test_last_rate_wins_but_total_adds_all(spark, accepted):
     bill = _charges(spark, accepted, 6, voice=1)
     assert bill["voice_charge"] == pytest.approx(5.0) and bill["total_charge"] == pytest.approx(8.0)
