@@ -147,3 +147,18 @@ def customer_usage(subscribers: DataFrame, usage: DataFrame) -> DataFrame:
         F.coalesce("sms_usage", F.lit(0).cast("bigint")).alias("sms_usage"),
         F.coalesce("data_usage", F.lit(0).cast(VOLUME_DECIMAL)).alias("data_usage"),
     )
+
+
+def repeated_records(records: DataFrame) -> DataFrame:
+    """Sets of stored records that are equal in everything but ``doc_id``, and the usage they bill again.
+
+    Nulls equal nulls.  Nothing is removed: equal records can be separate events.
+    """
+    rtype = F.col("record_type")
+    used = (F.when(rtype == VOICE, F.col("duration_sec").cast("double")).when(rtype == SMS, F.lit(1.0))
+            .when(rtype == DATA, F.col("data_volume_mb")))
+    return (records.groupBy(*[c for c in records.columns if c != "doc_id"])
+            .agg(F.min("doc_id").alias("first_doc_id"), F.count(F.lit(1)).alias("copies"))
+            .where(F.col("copies") > 1)
+            .select("first_doc_id", "copies", "record_type", "timestamp", billed_party(rtype).alias("billed_party"),
+                    ((F.col("copies") - 1) * used).alias("extra_usage")))

@@ -61,6 +61,12 @@ def window_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.window_record_counts(windowed_records(spark, tables_dir))
 
 
+def repeated_usage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact copies among all stored records, as a replayed topic leaves them."""
+    session.configure(spark)
+    return usage.repeated_records(read_table(spark, tables_dir, "usage_records"))
+
+
 def run_usage_totals(spark: SparkSession, tables_dir: str, out_dir: str, as_of: str | None = None) -> dict:
     """Store the four usage tables (overwritten, no history) and log the in-window record counts.
 

@@ -407,6 +407,17 @@ SELECT substr(sha256(CAST(customer_id AS VARCHAR) || '|2026-04'), 1, 24) AS invo
        'invoice_' || substr(sha256(CAST(customer_id AS VARCHAR) || '|2026-04'), 1, 24) || '.pdf' AS pdf_object
 FROM bills"""
 
+REPEATED_USAGE_AUDIT = """
+SELECT min(doc_id) AS first_doc_id, count(*) AS copies, record_type, "timestamp",
+       CASE record_type WHEN 1 THEN caller_id WHEN 2 THEN sender_id WHEN 3 THEN user_id END AS billed_party,
+       (count(*) - 1) * CASE record_type WHEN 1 THEN duration_sec::DOUBLE WHEN 2 THEN 1.0::DOUBLE
+                                         WHEN 3 THEN data_volume_mb END AS extra_usage
+FROM usage_records
+GROUP BY record_type, "timestamp", caller_id, callee_id, duration_sec, sender_id, receiver_id, user_id,
+         data_volume_mb, session_duration_sec, cell_id, technology
+HAVING count(*) > 1
+"""
+
 ALL = {
     "usage_totals_run": USAGE_TOTALS_RUN,
     "voice_total_duration": VOICE_TOTAL_DURATION,
@@ -439,4 +450,5 @@ ALL = {
     "usage_distribution": USAGE_DISTRIBUTION,
     "usage_outliers": USAGE_OUTLIERS,
     "invoice_run": INVOICE_RUN,
+    "repeated_usage_audit": REPEATED_USAGE_AUDIT,
 }
