@@ -1,11 +1,15 @@
 """Near-duplicate vectors, found by descent through a neighbour graph.
 
-Every vector keeps a list of near neighbours.  The first lists come from sorting
-the vectors by random hyperplanes and comparing them within short stretches.
-Then neighbours of neighbours are compared, which improves all lists at once.  A
-list full of links is saturated: it may hide further ones, so it may grow.  An
-audit compares a fixed number of vectors with all others; while it finds a link
-whose ends are not yet connected, more orders and turns follow.
+Every vector keeps a list of near neighbours.
+The first lists come from sorting the vectors by random hyperplanes and comparing
+them within stretches.  Then neighbours of neighbours are compared.  The short
+lists only guide the search: every comparison also reports which of its vectors
+links connect, so no link found is lost to a full list.
+
+How much the orders find is measured with planted partners.  Some vectors get a
+made-up partner at the linking angle, the hardest one to meet, and orders are
+added until nearly all partners have met.  Their number so follows the table's
+size and density, and rare links need no larger sample.
 
 Links themselves are counted exactly within the groups that the graph connects.
 Vectors near their group's centre are all linked with each other and need no
@@ -17,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,23 +30,26 @@ from pyspark.sql import DataFrame, functions as F
 
 from callmeter.llm.components import connected_components, stored
 
-STRETCH = 128
+STRETCH = 1024
 BLOCK = 256
-EDGE = "label int, a long, b long, cosine double"
+EDGE = "label int, a long, b long, cosine double, kind int"
+NEIGHBOURS, CONNECTED, MET = range(3)
 
 
 @dataclass(frozen=True)
 class DescentSettings:
-    """Neighbours further than ``near`` cannot lead to a link and are not followed."""
+    """Neighbours further than ``near`` cannot lead to a link and are not followed.
+
+    Orders are added until the share ``recall`` of the planted partners has met.
+    """
 
     cosine: float = 0.93
     near: float = 0.7
     neighbours: int = 10
     orders: int = 4
-    planes: int = 24
-    turns: int = 1
-    audited: int = 256
-    max_rounds: int = 4
+    planes: int = 62
+    partners: int = 1000
+    recall: float = 0.99
     seed: int = 20260401
 
 
@@ -60,6 +68,19 @@ def _by_length(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         yield batch if (sizes == size).all() else batch.filter(pa.array(sizes == size))
 
 
+def _partner_rows(batches: Iterator[pa.RecordBatch], s: DescentSettings) -> Iterator[pa.RecordBatch]:
+    """A made-up partner of each vector, in a random direction at the linking angle."""
+    for whole in batches:
+        for batch in _by_length(whole, 2) if whole.num_rows else ():
+            x = _matrix(batch.column(2))
+            aside = np.random.default_rng(s.seed).normal(size=x.shape)
+            aside -= (aside * x).sum(axis=1, keepdims=True) * x
+            aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+            partner = (s.cosine * x + np.sqrt(1 - s.cosine ** 2) * aside).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(partner), pa.list_(pa.float32()))],
+                                             ["vec_id", "label", "vector"])
+
+
 def _order_rows(batches: Iterator[pa.RecordBatch], orders: range, s: DescentSettings) -> Iterator[pa.RecordBatch]:
     """The side of each hyperplane that a vector lies on, as one number per order."""
     for whole in batches:
@@ -68,52 +89,77 @@ def _order_rows(batches: Iterator[pa.RecordBatch], orders: range, s: DescentSett
             codes = [(x @ np.random.default_rng([s.seed, order]).normal(size=(x.shape[1], s.planes)) > 0) @ (1 << np.arange(s.planes))
                      for order in orders]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(np.stack(codes, axis=1)), pa.list_(pa.int64()))],
-                                             ["vec_id", "label", "vector", "codes"])
+                                             ["vec_id", "label", "vector", "planted", "codes"])
 
 
-def _edges(label: np.ndarray, ids: np.ndarray, x: np.ndarray, s: DescentSettings) -> tuple[np.ndarray, ...]:
-    """The nearest neighbours of each vector among these, near ones only."""
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row reaches through links."""
+    rows, columns = np.nonzero(linked)
+    first = np.arange(len(linked))
+    while True:
+        lower = first.copy()
+        np.minimum.at(lower, rows, first[columns])
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
+
+
+def _edges(label: np.ndarray, ids: np.ndarray, x: np.ndarray, s: DescentSettings) -> list[tuple[np.ndarray, ...]]:
+    """The nearest neighbours of each vector among these, near ones only, and all that links connect."""
     cosine = x @ x.T
     cosine[(label[:, None] != label[None, :]) | (ids[:, None] == ids[None, :])] = -2
+    first = _first_reached(cosine >= s.cosine)
+    tied = np.flatnonzero(first != np.arange(len(ids)))
     keep = min(s.neighbours, len(ids) - 1)
     best = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep] if keep > 0 else np.zeros((len(ids), 0), int)
     rows = np.repeat(np.arange(len(ids)), best.shape[1])
     best = best.ravel()
     near = cosine[rows, best] >= s.near
     rows, best = rows[near], best[near]
-    return label[rows], ids[rows], ids[best], cosine[rows, best]
+    return [(label[rows], ids[rows], ids[best], cosine[rows, best], np.full(len(rows), NEIGHBOURS)),
+            (label[tied], ids[tied], ids[first[tied]], np.ones(len(tied)), np.full(len(tied), CONNECTED))]
 
 
 def _edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    label, a, b, cosine = (np.concatenate(x) for x in zip(*parts))
-    return pa.RecordBatch.from_arrays([pa.array(label, pa.int32()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(cosine)],
-                                      ["label", "a", "b", "cosine"])
+    label, a, b, cosine, kind = (np.concatenate(x) for x in zip(*parts))
+    return pa.RecordBatch.from_arrays([pa.array(label, pa.int32()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(cosine),
+                                       pa.array(kind, pa.int32())], ["label", "a", "b", "cosine", "kind"])
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch], s: DescentSettings) -> Iterator[pa.RecordBatch]:
-    """Compare sorted vectors within short stretches."""
+    """Compare sorted vectors within stretches, and report planted partners that lie in one with their vector."""
     for whole in batches:
-        parts = [_edges(part.column(1).to_numpy(), part.column(0).to_numpy(), _matrix(part.column(2)), s)
-                 for batch in (_by_length(whole, 2) if whole.num_rows else ()) for start in range(0, batch.num_rows, STRETCH)
-                 for part in [batch.slice(start, STRETCH)]]
+        parts = []
+        for batch in _by_length(whole, 2) if whole.num_rows else ():
+            for start in range(0, batch.num_rows, STRETCH):
+                part = batch.slice(start, STRETCH)
+                planted = part.column(3).to_numpy(zero_copy_only=False)
+                ids, label = part.column(0).to_numpy(), part.column(1).to_numpy()
+                met = planted & np.isin(ids, ids[~planted])
+                parts.append((label[met], ids[met], ids[met], np.ones(met.sum()), np.full(met.sum(), MET)))
+                if not planted.all():
+                    parts += _edges(label[~planted], ids[~planted], _matrix(part.column(2).filter(pa.array(~planted))), s)
         if parts:
             yield _edge_batch(parts)
 
 
 def _first_edges(vectors: DataFrame, orders: range, s: DescentSettings) -> DataFrame:
-    coded = vectors.mapInArrow(partial(_order_rows, orders=orders, s=s), "vec_id long, label int, vector array<float>, codes array<long>")
-    listed = coded.select("vec_id", "label", "vector", F.posexplode("codes").alias("order", "code"))
-    by = ["order", "label", "code", "vec_id"]
-    return (listed.repartitionByRange(*by).sortWithinPartitions(*by).select("vec_id", "label", "vector")
+    coded = vectors.mapInArrow(partial(_order_rows, orders=orders, s=s),
+                               "vec_id long, label int, vector array<float>, planted boolean, codes array<long>")
+    listed = coded.select("vec_id", "label", "vector", "planted", F.posexplode("codes").alias("order", "code"))
+    # Equal codes are shuffled anew in every order, so that all pairs can meet.
+    listed = listed.withColumn("tie", F.xxhash64("vec_id", "planted", F.col("order") + orders.start))
+    by = ["order", "label", "code", "tie"]
+    return (listed.repartitionByRange(*by).sortWithinPartitions(*by).select("vec_id", "label", "vector", "planted")
             .mapInArrow(partial(_stretch_rows, s=s), EDGE))
 
 
-def _nearest(edges: DataFrame, s: DescentSettings, grown: int) -> DataFrame:
-    """Cut each list to its nearest neighbours; a list full of links keeps ``grown`` times as many."""
+def _nearest(edges: DataFrame, s: DescentSettings) -> DataFrame:
+    """Cut each list to its nearest neighbours."""
     lists = edges.groupBy("label", "a").agg(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False).alias("best"))
-    full = F.coalesce(F.get(F.col("best.cosine"), F.lit(s.neighbours - 1)) >= s.cosine, F.lit(False))
-    size = F.when(full, s.neighbours * grown).otherwise(s.neighbours)
-    return lists.select("label", "a", F.explode(F.slice("best", F.lit(1), size)).alias("n")).select("label", "a", "n.b", "n.cosine")
+    return (lists.select("label", "a", F.explode(F.slice("best", 1, s.neighbours)).alias("n"))
+            .select("label", "a", "n.b", "n.cosine", F.lit(NEIGHBOURS).alias("kind")))
 
 
 def _group_rows(batches: Iterator[pa.RecordBatch], s: DescentSettings) -> Iterator[pa.RecordBatch]:
@@ -122,7 +168,7 @@ def _group_rows(batches: Iterator[pa.RecordBatch], s: DescentSettings) -> Iterat
         for label, ids, vectors in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2)):
             ids = ids.values.to_numpy()
             if len(ids) > 1:
-                parts.append(_edges(np.full(len(ids), label), ids, _matrix(vectors.values), s))
+                parts += _edges(np.full(len(ids), label), ids, _matrix(vectors.values), s)
         if parts:
             yield _edge_batch(parts)
 
@@ -135,31 +181,29 @@ def _descend(edges: DataFrame, vectors: DataFrame, s: DescentSettings) -> DataFr
     crowd = both.groupBy("a").agg(F.ceil(F.count("*") / (4 * s.neighbours)).alias("groups"))
     groups = (moved.join(crowd, "a").groupBy("label", "a", "size", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
               .agg(F.collect_list(F.struct("b", "vector")).alias("members")))
-    found = groups.select("label", F.col("members.b").alias("ids"), F.col("members.vector").alias("vectors")).mapInArrow(
+    return groups.select("label", F.col("members.b").alias("ids"), F.col("members.vector").alias("vectors")).mapInArrow(
         partial(_group_rows, s=s), EDGE)
-    return edges.union(found)
-
-
-def _audit_rows(batches: Iterator[pa.RecordBatch], ids: np.ndarray, labels: np.ndarray, asked: list[np.ndarray],
-                cosine: float) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in _by_length(whole, 2) if whole.num_rows else ():
-            x, own, label = _matrix(batch.column(2)), batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            fit = np.array([len(q) == x.shape[1] for q in asked])
-            if fit.any():
-                rows, columns = np.nonzero((x @ np.stack([q for q, f in zip(asked, fit) if f]).T >= cosine)
-                                           & (label[:, None] == labels[fit]) & (own[:, None] != ids[fit]))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[fit][columns]), pa.array(own[rows])], ["a", "b"])
 
 
-def _audit(vectors: DataFrame, s: DescentSettings) -> DataFrame:
-    """All links of a fixed number of vectors, by comparison with every vector."""
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(s.audited).toArrow()
-    asked = [_matrix(pa.array([v], pa.list_(pa.float32())))[0] for v in rows.column("vector").to_pylist()]
-    if not asked:
-        return vectors.sparkSession.createDataFrame([], "a long, b long")
-    return vectors.mapInArrow(partial(_audit_rows, ids=rows.column("vec_id").to_numpy(), labels=rows.column("label").to_numpy(), asked=asked,
-                                      cosine=s.cosine), "a long, b long")
+def _connections(vectors: DataFrame, s: DescentSettings) -> DataFrame:
+    """Pairs ``a, b`` that links connect, from as many orders as the planted partners need to meet."""
+    partners = stored(vectors.select("vec_id", "label", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(s.partners)
+                      .mapInArrow(partial(_partner_rows, s=s), "vec_id long, label int, vector array<float>"))
+    planted = partners.count()
+    both = vectors.select("vec_id", "label", "vector", F.lit(False).alias("planted")).union(partners.withColumn("planted", F.lit(True)))
+    met: set[int] = set()
+    lists = connected = None
+    for turn in count():
+        fresh = stored(_first_edges(both, range(turn * s.orders, (turn + 1) * s.orders), s))
+        near = fresh.filter(F.col("kind") == NEIGHBOURS)
+        lists = stored(_nearest(near if lists is None else lists.union(near), s))
+        found = stored(_descend(lists, vectors, s))
+        lists = lists.union(found.filter(F.col("kind") == NEIGHBOURS))
+        tied = fresh.union(found).filter(F.col("kind") == CONNECTED).select("a", "b")
+        connected = tied if connected is None else connected.union(tied)
+        met |= {r.a for r in fresh.filter(F.col("kind") == MET).select("a").distinct().collect()}
+        if len(met) >= s.recall * planted:
+            return connected
 
 
 def _count_rows(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
@@ -217,20 +261,7 @@ def link_vectors(embeddings: DataFrame, settings: DescentSettings = DescentSetti
     sound = F.expr("size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < float('infinity')) and exists(vector, x -> x != 0)")
     vectors = stored(rows.filter("vec_id is not null and label is not null").filter(F.coalesce(sound, F.lit(False)))
                      .groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("v")).select("vec_id", "v.label", "v.vector"))
-    audited = stored(_audit(vectors, s))
-    edges = None
-    for turn in range(s.max_rounds):
-        fresh = _first_edges(vectors, range(turn * s.orders, (turn + 1) * s.orders), s)
-        edges = stored(_nearest(fresh if edges is None else edges.union(fresh), s, 1 + turn))
-        for _ in range(s.turns):
-            edges = stored(_nearest(_descend(edges, vectors, s), s, 2 + turn))
-        groups = connected_components(edges.filter(F.col("cosine") >= s.cosine).select("a", "b"))
-        one, two = groups.toDF("a", "group_a"), groups.toDF("b", "group_b")
-        missed = audited.join(one, "a", "left").join(two, "b", "left").filter("not (group_a <=> group_b) or group_a is null")
-        if missed.isEmpty():
-            break
-    else:
-        groups = connected_components(edges.filter(F.col("cosine") >= s.cosine).select("a", "b").union(audited))
+    groups = connected_components(_connections(vectors, s))
     found = groups.join(_link_counts(vectors, groups, s), F.col("node") == F.col("vec_id"), "left").select("node", "component", "n")
     component = F.coalesce("component", "vec_id")
     return rows.select("vec_id").join(found, F.col("vec_id") == F.col("node"), "left").select(

@@ -125,6 +125,20 @@ def test_vector_links_match_all_pairs(spark):
         assert (r.n_links, r.component_id) == (len(links.get(r.vec_id, ())), min(reached, key=lambda i: -1 if i is None else i)), r
 
 
+def test_lone_pairs_are_found_in_a_large_label(spark):
+    """One vector in a hundred has a single partner and no other near neighbour."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=(200, 64))
+    aside -= (aside * x[:200]).sum(axis=1, keepdims=True) * x[:200]
+    x[-200:] = 0.94 * x[:200] + np.sqrt(1 - 0.94 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x.astype(np.float32)), pa.list_(pa.float32())),
+                      "label": np.zeros(len(x), np.int32)})
+    found = neighbour_descent.link_vectors(spark.createDataFrame(table)).filter("n_links = 1 and not kept").count()
+    assert 196 <= found <= 200
+
+
 def test_preference_pairs(spark):
     """Made-up chats: one common turn, then different answers; a side without turns; equal sides."""
     rows = [(1, "chosen", 0, "user", "hi"), (1, "chosen", 1, "assistant", "good"), (1, "rejected", 0, "user", "hi"),
