@@ -1,6 +1,6 @@
 """Near-duplicate vectors, found by descent through a neighbour graph.
 
-Every vector keeps a list of near neighbours.
+Equal vectors are folded into one.  Every vector keeps a list of near neighbours.
 The first lists come from sorting the vectors by random hyperplanes and comparing
 them within stretches.  Then neighbours of neighbours are compared.  The short
 lists only guide the search: every comparison also reports which of its vectors
@@ -216,16 +216,16 @@ def _count_rows(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa
             linked = (_matrix(a.field("vector")) @ _matrix(b.field("vector")).T >= cosine) & (one[:, None] != two[None, :])
             core = b.field("core").to_numpy(zero_copy_only=False)
             ids += [one, two[core]]
-            counts += [linked.sum(axis=1), linked.sum(axis=0)[core]]
+            counts += [linked @ b.field("weight").to_numpy(), a.field("weight").to_numpy() @ linked[:, core]]
         if ids:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts))], ["vec_id", "n"])
 
 
 def _link_counts(vectors: DataFrame, groups: DataFrame, s: DescentSettings) -> DataFrame:
-    """Exact number of links of every grouped vector."""
-    members = stored(vectors.join(groups, F.col("vec_id") == F.col("node")).select("vec_id", "vector", "component"))
+    """Exact number of links of every grouped vector to different ones; each counts by its ``weight``."""
+    members = stored(vectors.join(groups, F.col("vec_id") == F.col("node")).select("vec_id", "weight", "vector", "component"))
     unit = "transform(vector, x -> double(x) / sqrt(aggregate(vector, 0D, (t, y) -> t + double(y) * double(y))))"
-    units = members.select("vec_id", "vector", "component", F.expr(unit).alias("unit"))
+    units = members.select("vec_id", "weight", "vector", "component", F.expr(unit).alias("unit"))
     centres = (units.select("component", F.posexplode("unit").alias("at", "x")).groupBy("component", "at").agg(F.sum("x").alias("x"))
                .groupBy(F.col("component").alias("of")).agg(F.sort_array(F.collect_list(F.struct("at", "x"))).alias("c")).select("of", F.col("c.x").alias("centre")))
     dot = "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (t, x) -> t + x)"
@@ -233,14 +233,14 @@ def _link_counts(vectors: DataFrame, groups: DataFrame, s: DescentSettings) -> D
     # Two vectors within half the linking angle of the centre are linked.
     half = float(np.cos(np.arccos(s.cosine) / 2)) + 1e-9
     placed = stored(units.join(centres, F.col("component") == F.col("of")).select(
-        "component", "vec_id", "vector", F.coalesce(F.expr(f"{dot} >= {half} * {norm}"), F.lit(False)).alias("core")))
-    sizes = placed.groupBy(F.col("component").alias("of")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.sum(F.col("core").cast("long")).alias("n_core"))
+        "component", "vec_id", "weight", "vector", F.coalesce(F.expr(f"{dot} >= {half} * {norm}"), F.lit(False)).alias("core")))
+    sizes = placed.groupBy(F.col("component").alias("of")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.sum(F.when(F.col("core"), F.col("weight")).otherwise(0)).alias("n_core"))
     blocked = placed.join(sizes, F.col("component") == F.col("of")).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("component", "block").agg(F.collect_list(F.struct("vec_id", "vector", "core")).alias(name)).drop("block")
+        return rows.groupBy("component", "block").agg(F.collect_list(F.struct("vec_id", "weight", "vector", "core")).alias(name)).drop("block")
     pairs = blocks(blocked.filter("not core"), "one").join(blocks(blocked, "two"), "component")
     compared = pairs.select("one", "two").mapInArrow(partial(_count_rows, cosine=s.cosine), "vec_id long, n long")
-    return blocked.filter("core").select("vec_id", (F.col("n_core") - 1).alias("n")).union(compared).groupBy("vec_id").agg(F.sum("n").alias("n"))
+    return blocked.filter("core").select("vec_id", (F.col("n_core") - F.col("weight")).alias("n")).union(compared).groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
 def link_vectors(embeddings: DataFrame, settings: DescentSettings = DescentSettings()) -> DataFrame:
@@ -261,9 +261,15 @@ def link_vectors(embeddings: DataFrame, settings: DescentSettings = DescentSetti
     sound = F.expr("size(vector) > 0 and forall(vector, x -> x is not null and not isnan(x) and abs(x) < float('infinity')) and exists(vector, x -> x != 0)")
     vectors = stored(rows.filter("vec_id is not null and label is not null").filter(F.coalesce(sound, F.lit(False)))
                      .groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("v")).select("vec_id", "v.label", "v.vector"))
-    groups = connected_components(_connections(vectors, s))
-    found = groups.join(_link_counts(vectors, groups, s), F.col("node") == F.col("vec_id"), "left").select("node", "component", "n")
+    folded = stored(vectors.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight")))
+    groups = connected_components(_connections(folded, s))
+    counted = groups.join(_link_counts(folded, groups, s), F.col("node") == F.col("vec_id"), "left").select("node", "component", "n")
+    copies = folded.filter("weight > 1").select("label", "vector", F.col("vec_id").alias("first"), "weight")
+    member = vectors.join(copies, ["label", "vector"], "left").select(
+        F.col("vec_id").alias("member"), F.coalesce("first", "vec_id").alias("first"), (F.coalesce("weight", F.lit(1)) - 1).alias("copies"))
+    found = member.join(counted, F.col("first") == F.col("node"), "left").select(
+        "member", F.coalesce("component", "first").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies")).alias("n"))
     component = F.coalesce("component", "vec_id")
-    return rows.select("vec_id").join(found, F.col("vec_id") == F.col("node"), "left").select(
+    return rows.select("vec_id").join(found, F.col("vec_id") == F.col("member"), "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))

@@ -125,6 +125,14 @@ def test_vector_links_match_all_pairs(spark):
         assert (r.n_links, r.component_id) == (len(links.get(r.vec_id, ())), min(reached, key=lambda i: -1 if i is None else i)), r
 
 
+def test_links_between_groups_of_copies(spark):
+    """Two groups of exact copies at cosine 0.95: every vector is linked with all others."""
+    x, y = np.eye(16)[0], 0.95 * np.eye(16)[0] + np.sqrt(1 - 0.95 ** 2) * np.eye(16)[1]
+    table = [(n, [float(v) for v in (x if n < 150 else y)], 0) for n in range(300)]
+    found = neighbour_descent.link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(299, 0)} and len(found) == 300
+
+
 def test_lone_pairs_are_found_in_a_large_label(spark):
     """One vector in a hundred has a single partner and no other near neighbour."""
     rng = np.random.default_rng(3)
