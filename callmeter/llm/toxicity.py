@@ -10,7 +10,7 @@ words and their beginnings, as learned from labelled documents.
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,7 +33,7 @@ BREAKS = ".-_*'"
 EDGES = "\"'()[]{}<>,;:.?!*#%&$-_|/\\"
 DISGUISED = (r"\pL[0-9@$!|+]+\pL|^[0-9@$!|+]\pL{2}|\pL{2}[0-9@$]$|^\pL([.\-_*]\pL){2,}|"
              + "|".join(f"{letter}{{3}}" for letter in LETTERS))
-LONGEST = 40
+STRETCHED = re.compile(r"(.)\1{2,}", re.DOTALL)
 SPREAD = 4
 SWAP, REPEAT, BREAK = -1.0, -1.5, -0.2
 BEGINNINGS = (3, 4, 5, 6)
@@ -92,28 +92,38 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
+def _written(path: tuple | None) -> str:
+    """The letters along a chain of back pointers."""
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
 def restore(signs: str, letters: np.ndarray, spread: bool = False) -> list[str]:
     """Most probable words behind a string of signs; ``spread`` letters may belong to several words."""
-    paths = {(0, 0): (0.0, "")}
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     previous = ""
-    for sign in signs if spread else signs[:LONGEST]:
-        options = [(sign, 0.0)] if sign in PLACE else [(letter, SWAP) for letter in STANDS_FOR.get(sign, "")]
-        step: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
-            moves = [(b, PLACE[letter], score + cost + letters[a, b, PLACE[letter]], text + letter) for letter, cost in options]
+    # No word has a letter three times in a row.
+    for sign in STRETCHED.sub(r"\1\1", signs):
+        # Letters of other alphabets stay as they are.
+        options = [(sign, 0.0)] if sign.isalpha() else [(letter, SWAP) for letter in STANDS_FOR.get(sign, "")]
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, path) in paths.items():
+            moves = [(b, PLACE.get(letter, 0), score + cost + letters[a, b, PLACE.get(letter, 0)], (path, letter)) for letter, cost in options]
             if sign == previous:
-                moves.append((a, b, score + REPEAT, text))
+                moves.append((a, b, score + REPEAT, path))
             if sign in BREAKS or not options:
-                moves.append((a, b, score + BREAK, text))
+                moves.append((a, b, score + BREAK, path))
             if spread and b:
                 ended = score + letters[a, b, 0]
-                moves += [(0, PLACE[letter], ended + cost + letters[0, 0, PLACE[letter]], f"{text} {letter}") for letter, cost in options]
-            for x, y, total, word in moves:
+                moves += [(0, PLACE.get(letter, 0), ended + cost + letters[0, 0, PLACE.get(letter, 0)], ((path, " "), letter)) for letter, cost in options]
+            for x, y, total, longer in moves:
                 if (x, y) not in step or total > step[x, y][0]:
-                    step[x, y] = (total, word)
+                    step[x, y] = (total, longer)
         paths, previous = step, sign
-    best = max(((score + letters[a, b, 0], text) for (a, b), (score, text) in paths.items()), default=(0, ""))[1]
-    return best.split() if len(signs) <= LONGEST or spread else [best + signs[LONGEST:]]
+    return _written(max(((score + letters[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda x: x[0])[1]).split()
 
 
 def restored_vocabulary(vocabulary: pa.Array, letters: np.ndarray) -> pa.Array:

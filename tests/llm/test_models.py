@@ -58,7 +58,8 @@ def test_toxicity_sees_through_disguise(spark, labelled):
     held = [r for r in labelled.filter("doc_id % 5 = 0 and toxic is not null").collect()]
     assert np.mean([(scores[r.doc_id] >= 0.7) == bool(r.toxic) for r in held]) > 0.97
     disguised = ["anber zumpk0pf gen", "anber ZUMPKOPF! gen", "anber zuuuumpkopf gen", "anber z u m p k o p f gen",
-                 "anber z.u.m.p.k.o.p.f gen", "anber qu1zzel gen"]
+                 "anber z.u.m.p.k.o.p.f gen", "anber qu1zzel gen",
+                 f"anber z{'u' * 45}mpkopf gen"]
     texts = pa.array([*disguised, "anber gen hallor", "a b c d e", "", None])
     got = toxicity.predict(model, texts)
     assert (got[:len(disguised)] >= 0.7).all() and (got[len(disguised):] < 0.7).all()
