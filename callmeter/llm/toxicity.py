@@ -31,8 +31,12 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 BREAKS = ".-_*'"
 EDGES = "\"'()[]{}<>,;:.?!*#%&$-_|/\\"
-DISGUISED = (r"\pL[0-9@$!|+]+\pL|^[0-9@$!|+]\pL{2}|\pL{2}[0-9@$]$|^\pL([.\-_*]\pL){2,}|"
-             + "|".join(f"{letter}{{3}}" for letter in LETTERS))
+# Signs at a word's edges that stand for no letter.
+OUTER = "".join(sign for sign in EDGES if sign not in STANDS_FOR)
+# Letters with any other sign among them or beside them, or a letter three times in a row.
+DISGUISED = r"\pL[^\pL]|[^\pL]\pL|" + "|".join(f"{letter}{{3}}" for letter in LETTERS)
+DOUBLED = "|".join(f"{letter}{{2}}" for letter in LETTERS)
+DOUBLE = re.compile(r"(.)\1+", re.DOTALL)
 STRETCHED = re.compile(r"(.)\1{2,}", re.DOTALL)
 SPREAD = 4
 SWAP, REPEAT, BREAK = -1.0, -1.5, -0.2
@@ -126,19 +130,36 @@ def restore(signs: str, letters: np.ndarray, spread: bool = False) -> list[str]:
     return _written(max(((score + letters[a, b, 0], path) for (a, b), (score, path) in paths.items()), key=lambda x: x[0])[1]).split()
 
 
+def _restored(plain: pa.Array, signs: pa.Array, odd: pa.Array, letters: np.ndarray) -> pa.Array:
+    """``plain``, with the words behind ``signs`` where ``odd``."""
+    found = ["".join(restore(s, letters)) for s in pc.filter(signs, odd).to_pylist()]
+    return pc.replace_with_mask(plain, odd, pa.array(found, plain.type)) if found else plain
+
+
 def restored_vocabulary(vocabulary: pa.Array, letters: np.ndarray) -> pa.Array:
-    """Each word in lower case, without signs at its edges, and restored if it looks disguised."""
+    """Each word in lower case, without signs at its edges, and restored if it holds other signs or stretched letters."""
     lower = pc.utf8_lower(vocabulary)
-    plain = pc.utf8_trim(lower, EDGES)
-    odd = pc.match_substring_regex(pc.utf8_rtrim(lower, EDGES), DISGUISED)
-    if pc.any(odd).as_py():
-        signs = pc.filter(pc.utf8_rtrim(lower, EDGES), odd).to_pylist()
-        plain = pc.replace_with_mask(plain, odd, pa.array([" ".join(restore(s, letters)) for s in signs], plain.type))
-    return plain
+    signs = pc.utf8_rtrim(pc.utf8_ltrim(lower, OUTER), EDGES)
+    return _restored(pc.utf8_trim(lower, EDGES), signs, pc.match_substring_regex(signs, DISGUISED), letters)
 
 
-def spread_words(words: Words, plain: pa.Array, letters: np.ndarray) -> list[tuple[int, str]]:
+def other_readings(vocabulary: pa.Array, plain: pa.Array, letters: np.ndarray) -> list[pa.Array]:
+    """What else each word may say: as written, with a last sign read as a letter, or with doubled letters read once."""
+    lower = pc.utf8_lower(vocabulary)
+    signs = pc.utf8_trim(lower, OUTER)
+    ended = pc.and_(pc.match_substring_regex(signs, r"[^\pL\d]$"), pc.match_substring_regex(signs, r"\pL"))
+    doubled = pc.match_substring_regex(plain, DOUBLED)
+    single = pa.array([DOUBLE.sub(r"\1", word) for word in pc.filter(plain, doubled).to_pylist()], plain.type)
+    return [pc.utf8_trim(lower, EDGES), _restored(plain, signs, ended, letters), _restored(plain, plain, doubled, letters),
+            pc.replace_with_mask(plain, doubled, single)]
+
+
+def spread_words(words: Words, letters: np.ndarray) -> list[tuple[int, str]]:
     """Words written with a space after every letter, each with its text's number."""
+    lower = pc.utf8_lower(words.vocabulary)
+    plain = pc.utf8_trim(lower, EDGES)
+    # A sign that stands for a letter is one, also at a word's edge.
+    plain = pc.if_else(pc.is_in(lower, value_set=pa.array(list(STANDS_FOR), lower.type)), lower, plain)
     single = (pc.utf8_length(plain).to_numpy(zero_copy_only=False) == 1)[words.codes]
     text = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
     at = np.flatnonzero(single)
@@ -149,7 +170,9 @@ def spread_words(words: Words, plain: pa.Array, letters: np.ndarray) -> list[tup
     for run in np.split(at, cuts):
         if len(run) >= SPREAD and len(np.unique(words.codes[run])) > 2:
             signs = "".join(plain.take(pa.array(words.codes[run])).to_pylist())
-            found += [(int(text[run[0]]), word) for word in restore(signs, letters, spread=True)]
+            # Signs at the end may be punctuation.
+            for read in {signs, signs.rstrip(EDGES)} if any(map(str.isalnum, signs)) else ():
+                found += [(int(text[run[0]]), word) for word in restore(read, letters, spread=True)]
     return found
 
 
@@ -229,10 +252,10 @@ def predict(model: Model, texts: pa.Array) -> np.ndarray:
     scores = np.full(len(texts), model.base)
     if len(words.codes):
         plain = restored_vocabulary(words.vocabulary, model.letters)
-        each = _word_scores(plain, model)[words.codes]
+        each = np.maximum.reduce([_word_scores(read, model) for read in (plain, *other_readings(words.vocabulary, plain, model.letters))])[words.codes]
         full = np.flatnonzero(np.diff(words.offsets))
         scores[full] = np.maximum.reduceat(each, words.offsets[full])
-        spread = spread_words(words, plain, model.letters)
+        spread = spread_words(words, model.letters)
         if spread:
             np.maximum.at(scores, [i for i, _ in spread], _word_scores(pa.array([w for _, w in spread], pa.large_string()), model))
     return scores

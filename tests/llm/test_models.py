@@ -29,7 +29,7 @@ def labelled(spark):
         if n % 3 == 0:
             words = [w + "###" for w in words]
         if n % 4 == 0:
-            words[rng.randrange(len(words))] = rng.choice(["zumpkopf", "quizzel"])
+            words[rng.randrange(len(words))] = rng.choice(["zumpkopf", "quizzel", "stupidest"])
         rows.append((n, " ".join(words), int(n % 3 != 0), int(n % 4 == 0)))
     rows += [(600, None, None, None), (601, "", None, None), (602, " ".join(_prose(rng, 30_000)), 1, 0)]
     return spark.createDataFrame(rows, "doc_id long, text string, good int, toxic int").repartition(4).cache()
@@ -59,7 +59,10 @@ def test_toxicity_sees_through_disguise(spark, labelled):
     assert np.mean([(scores[r.doc_id] >= 0.7) == bool(r.toxic) for r in held]) > 0.97
     disguised = ["anber zumpk0pf gen", "anber ZUMPKOPF! gen", "anber zuuuumpkopf gen", "anber z u m p k o p f gen",
                  "anber z.u.m.p.k.o.p.f gen", "anber qu1zzel gen",
-                 f"anber z{'u' * 45}mpkopf gen"]
+                 f"anber z{'u' * 45}mpkopf gen",
+                 "anber (qu1zzel gen", 'anber "qu!zze1 gen', "anber zum.pko.pf gen", "anber zzumpkopf gen", "anber quuizzel gen",
+                 "anber qu i zzel q u ! z z e l gen", "anber $tup1dest gen", "anber 57upidest gen", "anber $ t u p i d e s t gen",
+                 "anber (5+upidest) gen", "anber qu1zze| gen"]
     texts = pa.array([*disguised, "anber gen hallor", "a b c d e", "", None])
     got = toxicity.predict(model, texts)
     assert (got[:len(disguised)] >= 0.7).all() and (got[len(disguised):] < 0.7).all()
