@@ -3,8 +3,8 @@
 A small network reads two words to the left and two to the right of a hidden
 word and predicts it; the sum of the log-probabilities is the text's masked
 pseudo-likelihood.  Words are hashed into buckets.  A bucket is predicted in two
-steps, its frequency class by the network and the bucket within the class by its
-share in the corpus, so that probabilities sum to one at little cost.
+steps, its class and then the bucket among the members of that class,
+both from the words beside it, so that probabilities sum to one at little cost.
 
 Counts and training both cover the whole corpus.  Every task trains a copy of
 the same first network on its own texts, and the copies are averaged by the
@@ -43,25 +43,33 @@ class NetworkSettings:
 
 @dataclass(frozen=True)
 class Model:
-    """``weights`` holds all parameters in one vector; see ``_parts``."""
+    """``slots`` numbers the buckets class by class; ``weights`` holds all parameters in one vector, see ``_parts``."""
 
     settings: NetworkSettings
-    classes: np.ndarray
-    within: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
 
 
-def _parts(weights: np.ndarray, s: NetworkSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Views of one word table per side (with a row for "no word"), the output matrix and its offsets."""
-    cut = len(SIDES) * (s.buckets + 1) * s.units
-    return (weights[:cut].reshape(len(SIDES), s.buckets + 1, s.units),
-            weights[cut:cut + s.units * s.classes].reshape(s.units, s.classes), weights[cut + s.units * s.classes:])
+def _members(s: NetworkSettings) -> int:
+    """Slots of each class; some may stay empty."""
+    return -(-s.buckets // s.classes)
 
 
-def _first_weights(s: NetworkSettings) -> np.ndarray:
-    size = len(SIDES) * (s.buckets + 1) * s.units + s.units * s.classes + s.classes
+def _parts(weights: np.ndarray, s: NetworkSettings) -> list[np.ndarray]:
+    """Views of one word table per side (with a row for "no word"), and of the output matrix and offsets of classes and of members."""
+    shapes = [(len(SIDES), s.buckets + 1, s.units), (s.units, s.classes), (s.classes,), (s.classes, s.units, _members(s)), (s.classes, _members(s))]
+    cuts = np.cumsum([np.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(weights, cuts[:-1]), shapes)]
+
+
+def _first_weights(s: NetworkSettings, counts: np.ndarray | None = None) -> np.ndarray:
+    """Before training, every class and member has its share of ``counts``, which are given by slot."""
+    size = len(SIDES) * (s.buckets + 1) * s.units + (s.units + 1) * s.classes * (1 + _members(s))
     weights = np.random.default_rng(s.seed).normal(0, 0.2, size).astype(np.float32)
-    _parts(weights, s)[2][:] = 0
+    _, _, offsets, _, shares = _parts(weights, s)
+    held = np.ones(shares.shape) if counts is None else counts.reshape(shares.shape)
+    offsets[:] = np.log(held.sum(axis=1) / held.sum())
+    shares[:] = np.log(held / held.sum(axis=1, keepdims=True))
     return weights
 
 
@@ -78,23 +86,46 @@ def _windows(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.
     return own, beside, words.offsets
 
 
+def _log_softmax(scores: np.ndarray) -> np.ndarray:
+    scores = scores - scores.max(axis=1, keepdims=True)
+    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+
 def _log_chances(weights: np.ndarray, s: NetworkSettings, beside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hidden units, and the log-probability of each class."""
-    tables, out, offsets = _parts(weights, s)
+    tables, out, offsets, _, _ = _parts(weights, s)
     hidden = np.tanh(sum(tables[k][beside[k]] for k in range(len(SIDES))))
-    scores = hidden @ out + offsets
-    scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return hidden, _log_softmax(hidden @ out + offsets)
+
+
+def _member_chances(weights: np.ndarray, s: NetworkSettings, hidden: np.ndarray, classes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each class that occurs: its number, its rows, and there the log-probability of each member."""
+    _, _, _, inner, shares = _parts(weights, s)
+    order = np.argsort(classes, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(classes[order])) + 1):
+        if len(rows):
+            own = classes[rows[0]]
+            yield own, rows, _log_softmax(hidden[rows] @ inner[own] + shares[own])
 
 
 def _train_step(weights: np.ndarray, s: NetworkSettings, beside: np.ndarray, target: np.ndarray, rate: float) -> None:
     """One step of gradient descent on the mean log-loss, in place."""
-    tables, out, offsets = _parts(weights, s)
+    tables, out, offsets, inner, shares = _parts(weights, s)
     hidden, logs = _log_chances(weights, s, beside)
+    classes, members = np.divmod(target, _members(s))
     error = np.exp(logs)
-    error[np.arange(len(target)), target] -= 1
+    error[np.arange(len(target)), classes] -= 1
     error *= rate / len(target)
-    back = (error @ out.T) * (1 - hidden ** 2)
+    back = error @ out.T
+    for own, rows, chances in _member_chances(weights, s, hidden, classes):
+        wrong = np.exp(chances)
+        wrong[np.arange(len(rows)), members[rows]] -= 1
+        back[rows] += wrong @ inner[own].T * (rate / len(target))
+        # Small classes would hardly move by the mean over a batch.
+        wrong *= rate / np.sqrt(len(rows) * (len(rows) + 16))
+        inner[own] -= hidden[rows].T @ wrong
+        shares[own] -= wrong.sum(axis=0)
+    back *= 1 - hidden ** 2
     out -= hidden.T @ error
     offsets -= error.sum(axis=0)
     for k in range(len(SIDES)):
@@ -116,15 +147,15 @@ def _bucket_rows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["bucket", "n"])
 
 
-def _weight_rows(batches: Iterator[pa.RecordBatch], s: NetworkSettings, classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _weight_rows(batches: Iterator[pa.RecordBatch], s: NetworkSettings, slots: np.ndarray, first: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A network trained on this task's texts, in slices, each multiplied by the words seen."""
-    weights, seen = _first_weights(s), 0
+    weights, seen = first.copy(), 0
     for batch in text_slices(batches, 0):
         own, beside, _ = _windows(batch.column(0), s.buckets)
         order = np.random.default_rng(s.seed).permutation(len(own))
         for start in range(0, len(own), BATCH):
             rows = order[start:start + BATCH]
-            _train_step(weights, s, beside[:, rows], classes[own[rows]], s.rate)
+            _train_step(weights, s, beside[:, rows], slots[own[rows]], s.rate)
         seen += len(own)
     if seen:
         slices = np.array_split(weights.astype(np.float64) * seen, FAN_IN)
@@ -146,11 +177,15 @@ def fit(docs: DataFrame, settings: NetworkSettings = NetworkSettings()) -> Model
     counts = np.full(settings.buckets, 0.5)
     counts[rows.column("bucket").to_numpy()] += rows.column("n").to_numpy()
     order = np.argsort(-counts, kind="stable")
-    classes = np.zeros(settings.buckets, np.int64)
-    classes[order] = np.minimum(np.cumsum(counts[order]) / counts.sum() * settings.classes, settings.classes - 1).astype(int)
-    within = np.log(counts / np.bincount(classes, counts, settings.classes)[classes])
-
-    trained = texts.mapInArrow(partial(_weight_rows, s=settings, classes=classes), "task long, slice long, seen long, sums array<float>")
+    slots = np.empty(settings.buckets, np.int64)
+    # Dealt by rank, frequent words stand in different classes, and all classes are about equally large.
+    rank = np.arange(settings.buckets)
+    slots[order] = rank % settings.classes * _members(settings) + rank // settings.classes
+    held = np.full(settings.classes * _members(settings), 1e-30)
+    held[slots] = counts
+    first = _first_weights(settings, held)
+
+    trained = texts.mapInArrow(partial(_weight_rows, s=settings, slots=slots, first=first), "task long, slice long, seen long, sums array<float>")
     tasks = texts.rdd.getNumPartitions()
     while tasks > 1:
         # No group ever holds more than FAN_IN rows, however many tasks there are.
@@ -158,8 +193,8 @@ def fit(docs: DataFrame, settings: NetworkSettings = NetworkSettings()) -> Model
                    .applyInPandas(_add_up, "task long, slice long, seen long, sums array<float>"))
         tasks = -(-tasks // FAN_IN)
     parts = trained.toPandas().sort_values("slice")
-    weights = np.concatenate([np.asarray(x) / n for x, n in zip(parts["sums"], parts["seen"])]) if len(parts) else _first_weights(settings)
-    return Model(settings, classes, within, weights.astype(np.float32))
+    weights = np.concatenate([np.asarray(x) / n for x, n in zip(parts["sums"], parts["seen"])]) if len(parts) else first
+    return Model(settings, slots, weights.astype(np.float32))
 
 
 def _score_rows(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
@@ -168,8 +203,11 @@ def _score_rows(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.
         logs = np.zeros(len(own))
         for start in range(0, len(own), BATCH):
             rows = slice(start, start + BATCH)
-            chances = _log_chances(model.weights, model.settings, beside[:, rows])[1]
-            logs[rows] = chances[np.arange(len(chances)), model.classes[own[rows]]] + model.within[own[rows]]
+            hidden, chances = _log_chances(model.weights, model.settings, beside[:, rows])
+            classes, members = np.divmod(model.slots[own[rows]], _members(model.settings))
+            logs[rows] = chances[np.arange(len(chances)), classes]
+            for _, some, inner in _member_chances(model.weights, model.settings, hidden, classes):
+                logs[start + some] += inner[np.arange(len(some)), members[some]]
         total = np.diff(np.concatenate([[0], np.cumsum(logs)])[offsets])
         sizes = np.diff(offsets)
         yield pa.RecordBatch.from_arrays(

@@ -101,6 +101,19 @@ def test_likelihood_prefers_familiar_order(spark):
     assert got[901].log_likelihood == 0 and got[901].mean_log_likelihood is None
 
 
+def test_likelihood_tells_words_of_one_class_apart():
+    """Two equally frequent words of one class, each with its own neighbour."""
+    s = pseudo_likelihood.NetworkSettings(buckets=20, classes=4, units=3)
+    weights = pseudo_likelihood._first_weights(s)
+    beside = np.array([[7, 8] * 50] * 4)
+    for _ in range(300):
+        pseudo_likelihood._train_step(weights, s, beside, np.array([0, 1] * 50), s.rate)
+    model = pseudo_likelihood._member_chances(weights, s, pseudo_likelihood._log_chances(weights, s, beside)[0], np.zeros(100, int))
+    (_, rows, logs), = model
+    assert np.allclose(np.exp(logs).sum(axis=1), 1, atol=1e-5)
+    assert (np.exp(logs[np.arange(100), rows % 2]) > 0.8).all()
+
+
 def test_class_chances_sum_to_one():
     s = pseudo_likelihood.NetworkSettings(buckets=20, classes=4, units=3)
     _, logs = pseudo_likelihood._log_chances(pseudo_likelihood._first_weights(s), s, np.zeros((4, 5), int))
