@@ -2,64 +2,49 @@
 
 A rate plan holds a list of rates; each rate prices one service with a free
 allowance and either a flat unit price or graduated tiers.  Loading the
-catalog removes identical re-inserted plans, fails when one plan id carries
-two different definitions, and sets aside plans whose tiers cannot be priced
-(a null tier, or a null or negative bound).  The validated catalog is then
+catalog removes identical re-inserted plans and sets aside, with a reason,
+plans whose tiers cannot be priced (a null tier, or a null or negative bound)
+and plan ids that carry different definitions.  The validated catalog is then
 compiled once into price bands, so rating a subscriber is one array fold.
-
-The catalog is small and does not grow with traffic, but the loader still
-checks its size before it is broadcast into the billing join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PRICE_DECIMAL = "decimal(12,6)"
 
 INVALID_TIER = "Invalid Tier"
-
-# A validated catalog larger than this is joined without a broadcast.
-BROADCAST_PLAN_LIMIT = 100_000
-
-
-class CatalogConflictError(ValueError):
-    """Raised when one plan id has more than one distinct definition."""
+CONFLICTING_PLAN = "Conflicting Plan"
 
 
 def _rounded_price(price):
     return F.round(price.cast("decimal(38,18)"), 6).cast(PRICE_DECIMAL)
 
 
-def plan_quality(plans: DataFrame) -> DataFrame:
-    """Identical rows once, each tagged with ``reject_reason`` (null when the plan is accepted)."""
+def judge_plans(plans: DataFrame) -> DataFrame:
+    """Identical rows once, each tagged with ``reject_reason`` (null when the plan is accepted).
+
+    All rows of a plan id share one verdict: ``Invalid Tier`` when any of them
+    holds a tier that cannot be priced, else ``Conflicting Plan`` when they differ.
+    """
     bad_tier = F.exists(
         F.coalesce(F.col("productRates"), F.array()),
-        lambda rate: F.exists(F.coalesce(rate["tieredPricing"], F.array()),
-                              lambda t: t.isNull() | t["upToUnits"].isNull() | (t["upToUnits"] < 0)),
-    )
-    return (plans.dropDuplicates()
-            .withColumn("reject_reason", F.when(bad_tier, F.lit(INVALID_TIER))))
-
-
-def check_conflicts(deduplicated: DataFrame) -> None:
-    """Fail the load when a plan id still has several distinct rows after de-duplication."""
-    conflicts = (deduplicated.groupBy("ratePlanId").count().where(F.col("count") > 1)
-                 .select("ratePlanId").limit(20).collect())
-    if conflicts:
-        ids = ", ".join(str(r["ratePlanId"]) for r in conflicts)
-        raise CatalogConflictError(f"rate plans with conflicting definitions: {ids}")
+        lambda rate: F.coalesce(F.exists(
+            rate["tieredPricing"], lambda t: t.isNull() | t["upToUnits"].isNull() | (t["upToUnits"] < 0)), F.lit(False)))
+    same_plan = Window.partitionBy("ratePlanId")
+    return plans.dropDuplicates().withColumn(
+        "reject_reason",
+        F.when(F.max(bad_tier).over(same_plan), F.lit(INVALID_TIER))
+        .when(F.count(F.lit(1)).over(same_plan) > 1, F.lit(CONFLICTING_PLAN)))
 
 
-def load_rate_plans(plans: DataFrame, check: bool = True) -> tuple[DataFrame, DataFrame]:
+def load_rate_plans(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validated catalog: ``(accepted, quarantined)``; quarantined rows carry ``reject_reason``."""
-    tagged = plan_quality(plans)
-    if check:
-        check_conflicts(tagged)
-    accepted = tagged.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    quarantined = tagged.where(F.col("reject_reason").isNotNull())
-    return accepted, quarantined
+    judged = judge_plans(plans)
+    return (judged.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+            judged.where(F.col("reject_reason").isNotNull()))
 
 
 def flat_rates(accepted: DataFrame) -> DataFrame:
@@ -131,13 +116,6 @@ def rate_plan_tiers(accepted: DataFrame) -> DataFrame:
                     F.col("b.upper_units").alias("upper_units"), F.col("b.price").cast("double").alias("price")))
 
 
-def plans_for_join(compiled: DataFrame, limit: int = BROADCAST_PLAN_LIMIT) -> DataFrame:
-    """The compiled catalog, marked for broadcast once its size is known to be small."""
-    if compiled.limit(limit + 1).count() <= limit:
-        return F.broadcast(compiled)
-    return compiled
-
-
 def product_list(products: DataFrame) -> DataFrame:
     """The product catalog as stored.  ``rateType`` is a label; rating never reads it."""
     return products.select("productCode", "serviceType", "unit", "rateType")

@@ -7,8 +7,9 @@ unbounded band.  When a plan lists a service several times, the service's
 charge is that of its last rate while the bill total adds every rate.
 
 Everything is exact decimal arithmetic in column expressions over the
-subscriber rows; the compiled catalog arrives through a broadcast join, so
-rating adds no shuffle beyond the usage aggregate and the subscriber join.
+subscriber rows; Spark broadcasts the compiled catalog while its files are
+small, so rating adds no shuffle beyond the usage aggregate and the subscriber
+join.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmeter.functions.columns import subscriber_key
-from callmeter.operators.catalog import PRICE_DECIMAL, plans_for_join
+from callmeter.operators.catalog import PRICE_DECIMAL
 from callmeter.schemas import DATA, SERVICE_NAMES, SMS, VOICE
 
 UNITS = "decimal(32,12)"
@@ -64,7 +65,7 @@ def _last_line(lines: Column, service: int) -> Column:
 
 def attach_plans(usage: DataFrame, compiled_plans: DataFrame) -> DataFrame:
     """Left join of subscribers to their compiled plan by the numeric reading of the plan id text."""
-    plans = plans_for_join(compiled_plans.withColumnRenamed("ratePlanId", "plan_key"))
+    plans = compiled_plans.withColumnRenamed("ratePlanId", "plan_key")
     return (usage.withColumn("plan_key", subscriber_key(F.col("ratePlanId")))
             .join(plans, "plan_key", "left")
             .drop("plan_key"))

@@ -67,7 +67,10 @@ tier_rows AS (
 bad_plans AS (
   SELECT DISTINCT ratePlanId FROM tier_rows WHERE t IS NULL OR t.upToUnits IS NULL OR t.upToUnits < 0
 ),
-accepted AS (SELECT * FROM dedup WHERE ratePlanId NOT IN (SELECT ratePlanId FROM bad_plans)),
+accepted AS (
+  SELECT * FROM dedup WHERE ratePlanId NOT IN (SELECT ratePlanId FROM bad_plans)
+  QUALIFY count(*) OVER (PARTITION BY ratePlanId) = 1
+),
 rates AS (
   SELECT a.ratePlanId, i AS rate_index, a.productRates[i + 1] AS r
   FROM accepted a, range(0, coalesce(len(a.productRates), 0)) x(i)

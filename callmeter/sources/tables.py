@@ -28,15 +28,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
                options: dict[str, str] | None = None) -> DataFrame:
     """Read a whole stored table with its declared schema."""
     reader = spark.read.format(fmt).options(**(options or {}))
-    schema = TABLE_SCHEMAS.get(name)
-    if schema is not None and fmt != "parquet":
-        reader = reader.schema(schema)
-    df = reader.load(table_path(tables_dir, name) if fmt == "parquet" else os.path.join(tables_dir, name))
-    if schema is not None and fmt == "parquet":
-        # Parquet carries its own types; select the declared columns in order so
-        # every downstream plan sees the same shape and unused columns are pruned.
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.load(table_path(tables_dir, name) if fmt == "parquet" else os.path.join(tables_dir, name))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",

@@ -85,10 +85,14 @@ def test_more_usage_never_costs_less(spark, accepted):
             previous = charge
 
 
-def test_conflicting_plans_fail(spark):
-    plans = spark.createDataFrame([(1, "A", []), (1, "B", [])], RATE_PLANS)
-    with pytest.raises(catalog.CatalogConflictError):
-        catalog.load_rate_plans(plans)
+def test_conflicting_and_invalid_plans_are_set_aside(spark):
+    bad = [_rate(1, 0.02, 0, [(-5, 0.02)])]
+    plans = spark.createDataFrame([(1, "A", []), (1, "B", []), (2, "Kept", None), (2, "Kept", None),
+                                   (3, "Bad", bad), (3, "Good", [_rate(1, 0.02, 0)])], RATE_PLANS)
+    accepted, quarantined = catalog.load_rate_plans(plans)
+    assert [r["planName"] for r in accepted.collect()] == ["Kept"]
+    assert sorted((r["planName"], r["reject_reason"]) for r in quarantined.collect()) == [
+        ("A", "Conflicting Plan"), ("B", "Conflicting Plan"), ("Bad", "Invalid Tier"), ("Good", "Invalid Tier")]
 
 
 def test_bands_sorted_and_last_unbounded(spark, accepted):
