@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from callmeter.llm import (attention_classifier, best_fit, minhash_join, mixing, neighbour_descent, pseudo_likelihood,
-                           quality_rules, token_counts, toxicity)
+from callmeter.llm import (attention_classifier, best_fit, minhash_join, mixing, neighbour_descent, personal_data,
+                           pseudo_likelihood, quality_rules, token_counts, toxicity)
 
 SOURCE_WEIGHTS = (5, 2, 1)
 CONFIDENT = 0.7
@@ -77,3 +77,16 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with one label and a cosine of at least 0.93."""
     return neighbour_descent.link_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data, and a digest of the spans that are certain."""
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = [F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("email", "ip", "card", "phone")]
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
