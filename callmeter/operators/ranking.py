@@ -27,7 +27,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 def with_positions(df: DataFrame, order: list[Column], group_cols: list[str] | None = None,
                    name: str = "position", num_partitions: int | None = None,
                    groups_are_few: bool = True) -> DataFrame:
-    """Add a 1-based ``name`` numbering rows within each group in ``order``.
+    """Add a 1-based ``name`` (64 bits) numbering rows within each group in ``order``.
 
     ``order`` should be a total order (end it with a unique key) so the
     numbering is repeatable.  ``groups_are_few`` says the number of groups is
@@ -51,7 +51,7 @@ def with_positions(df: DataFrame, order: list[Column], group_cols: list[str] | N
         stats = F.broadcast(stats)
     right = stats.alias("_s")
     joined = tagged.alias("_t").join(right, _null_safe_on(tagged.alias("_t"), right, ["_part", *group_cols]))
-    position = (F.col("_s._before") + F.col("_t._local") - F.col("_s._first") + 1).cast("int")
+    position = (F.col("_s._before") + F.col("_t._local") - F.col("_s._first") + 1)
     keep = [F.col(f"_t.`{c}`") for c in df.columns]
     return joined.select(*keep, position.alias(name))
 

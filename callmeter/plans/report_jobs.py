@@ -81,4 +81,4 @@ def usage_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = usage_totals_run(spark, tables_dir).select("service", "party", "usage")
     ranked = with_positions(totals, [F.col("usage").desc_nulls_last(), F.col("party").asc_nulls_last()],
                             ["service"])
-    return ranked.select("service", "position", "party", "usage")
+    return ranked.select("service", F.col("position").cast("int").alias("position"), "party", "usage")
