@@ -82,6 +82,11 @@ def rate(usage_with_plans: DataFrame, voice_col: str = "voice_usage") -> DataFra
         "lines", rate_lines(F.col(voice_col), F.col("sms_usage"), F.col("data_usage"), F.col("rates")))
 
 
+def total_charge(lines: Column) -> Column:
+    """Sum of the charges of all rate lines, exact."""
+    return F.aggregate(lines, F.lit(0).cast(ACCUMULATOR), lambda acc, x: (acc + x["charge"]).cast(ACCUMULATOR))
+
+
 def bills(rated: DataFrame, voice_usage: Column | None = None) -> DataFrame:
     """One bill per subscriber row: four charges and three usages, as doubles."""
     lines = F.col("lines")
@@ -90,10 +95,9 @@ def bills(rated: DataFrame, voice_usage: Column | None = None) -> DataFrame:
     def charge_of(service):
         return F.coalesce(_last_line(lines, service)["charge"], zero).cast("double")
 
-    total = F.aggregate(lines, zero, lambda acc, x: (acc + x["charge"]).cast(ACCUMULATOR)).cast("double")
     return rated.select(
         "customer_id", "customerName", "subscriptionType",
-        total.alias("total_charge"),
+        total_charge(lines).cast("double").alias("total_charge"),
         charge_of(VOICE).alias("voice_charge"),
         charge_of(SMS).alias("sms_charge"),
         charge_of(DATA).alias("data_charge"),
@@ -117,3 +121,27 @@ def service_charges(rated: DataFrame, voice_col: str = "voice_usage") -> DataFra
         ))
     return (rated.select("customer_id", F.explode(F.array(*rows)).alias("s"))
             .select("customer_id", "s.service", "s.usage", "s.chargeable", "s.charge"))
+
+
+def full_plans(compiled_plans: DataFrame) -> DataFrame:
+    """Plans that price every service: at least one rate each for voice, SMS and data."""
+    priced = F.transform("rates", lambda rate: rate["serviceType"])
+    return compiled_plans.where(F.size(F.array_intersect(priced, F.array(*map(F.lit, (VOICE, SMS, DATA))))) == 3)
+
+
+def cheapest_plans(rated: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidate plan on which each subscriber's usage costs least, and the saving against their own bill.
+
+    All candidates travel as one array and are priced within the subscriber's
+    row, so nothing is multiplied or shuffled.  Equal totals go to the smaller
+    plan id.  Without candidates the plan, its total and the saving are null.
+    """
+    catalog = candidates.agg(F.collect_list(F.struct("ratePlanId", "rates"))).scalar()
+    usage = [F.col(c) for c in ("voice_usage", "sms_usage", "data_usage")]
+    offers = F.transform("candidates", lambda plan: F.struct(
+        total_charge(rate_lines(*usage, plan["rates"])).alias("total"), plan["ratePlanId"].alias("plan")))
+    return (rated.select("customer_id", *usage, total_charge(F.col("lines")).alias("current"), catalog.alias("candidates"))
+            .select("customer_id", "current", F.array_min(offers).alias("best"))
+            .select("customer_id", F.col("current").cast("double").alias("current_total"),
+                    F.col("best.plan").alias("best_plan"), F.col("best.total").cast("double").alias("best_total"),
+                    (F.col("current") - F.col("best.total")).cast("double").alias("saving")))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callmeter import session
-from callmeter.operators import catalog, rating, usage
+from callmeter.operators import catalog, itemised, rating, usage
 from callmeter.plans import cycle
 from callmeter.sources.tables import read_table, write_table
 
@@ -24,11 +24,12 @@ _RECORD_COLUMNS = ["record_type", "timestamp", "caller_id", "sender_id", "user_i
                    "data_volume_mb"]
 
 
-def windowed_records(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+def windowed_records(spark: SparkSession, tables_dir: str, as_of: str | None = None,
+                     extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Stored valid records of the trailing month, only the columns billing reads."""
     session.configure(spark)
     window = usage.BillingWindow.ending_at(cycle.as_of(spark, as_of))
-    records = read_table(spark, tables_dir, "usage_records").select(*_RECORD_COLUMNS)
+    records = read_table(spark, tables_dir, "usage_records").select(*_RECORD_COLUMNS, *extra_columns)
     return usage.in_window(records, window)
 
 
@@ -159,6 +160,20 @@ def service_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating.service_charges(rated)
 
 
+def cheapest_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every subscriber's month priced on all full plans: the cheapest, and what it would save."""
+    accepted, _ = validated_plans(spark, tables_dir)
+    rated = _rated(spark, windowed_records(spark, tables_dir), _subscribers(spark, tables_dir), accepted, None)
+    return rating.cheapest_plans(rated, rating.full_plans(catalog.compile_plans(accepted)))
+
+
+def itemised_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record behind the month's bills with its own charge; items add up to the bill."""
+    accepted, _ = validated_plans(spark, tables_dir)
+    records = windowed_records(spark, tables_dir, extra_columns=("doc_id", "callee_id", "receiver_id"))
+    return itemised.itemise(records, _subscribers(spark, tables_dir), catalog.compile_plans(accepted))
+
+
 def run_monthly_billing(spark: SparkSession, tables_dir: str, out_dir: str, as_of: str | None = None,
                         voice_unit_seconds: int | None = None) -> str:
     """Validate and load the catalog, then overwrite the ``customer_bills`` table (one bill per subscriber)."""

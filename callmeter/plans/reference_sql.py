@@ -224,6 +224,55 @@ SELECT cu.customer_id, sv.service,
 FROM cu CROSS JOIN services sv
 LEFT JOIN per_service p ON p.customer_id = cu.customer_id AND p.service_type = sv.service_type"""
 
+# Units of a record and the part of them that falls into band b, once the free units are used up.
+_UNITS = "CASE record_type WHEN 1 THEN coalesce(duration_sec, 0) WHEN 2 THEN 1 ELSE coalesce(data_volume_mb, 0) END"
+
+
+def _in_band(units: str) -> str:
+    chargeable = f"greatest(0, {units} - b.free_units)"
+    return f"greatest(0, least({chargeable}, coalesce(b.upper_units, {chargeable})) - b.lower_units)"
+
+
+ITEMISED_BILLS = "WITH " + WINDOWED_RECORDS + "," + CATALOG + f""",
+items AS (
+  SELECT doc_id, {_party_key("CASE record_type WHEN 1 THEN caller_id WHEN 2 THEN sender_id WHEN 3 THEN user_id END")}
+           AS customer_id, record_type, {_event_ts('timestamp')} AS event_time,
+         CASE record_type WHEN 1 THEN callee_id WHEN 2 THEN receiver_id END AS other_party,
+         CAST({_UNITS} AS DECIMAL(20,2)) AS units
+  FROM windowed WHERE record_type IN (1, 2, 3)
+),
+running AS (
+  SELECT i.*, {_party_key("s.ratePlanId")} AS plan_key,
+         CAST(sum(units) OVER (PARTITION BY i.customer_id, record_type ORDER BY event_time, doc_id ROWS UNBOUNDED PRECEDING)
+              AS DECIMAL(20,2)) AS running_units
+  FROM items i JOIN subscribers s ON s.customer_id = i.customer_id
+),
+last_bands AS (
+  SELECT * FROM bands QUALIFY rate_index = max(rate_index) OVER (PARTITION BY ratePlanId, serviceType)
+)
+SELECT r.doc_id, r.customer_id, CASE r.record_type WHEN 1 THEN 'voice' WHEN 2 THEN 'sms' ELSE 'data' END AS service,
+       r.event_time, r.other_party, CAST(r.units AS DOUBLE) AS units, CAST(r.running_units AS DOUBLE) AS running_units,
+       CAST(coalesce(sum(b.price * ({_in_band('r.running_units')} - {_in_band('(r.running_units - r.units)')})), 0) AS DOUBLE)
+         AS charge
+FROM running r LEFT JOIN last_bands b ON b.ratePlanId = r.plan_key AND b.serviceType = r.record_type
+GROUP BY ALL"""
+
+CHEAPEST_PLAN = BILLS + f""",
+candidates AS (
+  SELECT ratePlanId FROM bands WHERE serviceType IN (1, 2, 3) GROUP BY ratePlanId HAVING count(DISTINCT serviceType) = 3
+),
+offers AS (
+  SELECT cu.customer_id, b.ratePlanId,
+         sum(b.price * {_in_band("(CASE b.serviceType WHEN 1 THEN cu.voice_seconds WHEN 2 THEN cu.sms_usage ELSE cu.data_usage END)")})
+           AS total
+  FROM cu CROSS JOIN bands b JOIN candidates USING (ratePlanId)
+  WHERE b.serviceType IN (1, 2, 3) GROUP BY ALL
+),
+best AS (SELECT * FROM offers QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY total, ratePlanId) = 1)
+SELECT b.customer_id, b.total_charge AS current_total, o.ratePlanId AS best_plan, CAST(o.total AS DOUBLE) AS best_total,
+       b.total_charge - CAST(o.total AS DOUBLE) AS saving
+FROM bills b LEFT JOIN best o ON o.customer_id = b.customer_id"""
+
 # -- catalog and subscribers -----------------------------------------------------------
 
 RATE_PLAN_CATALOG_LOAD = "WITH " + CATALOG + """
@@ -454,4 +503,6 @@ ALL = {
     "usage_outliers": USAGE_OUTLIERS,
     "invoice_run": INVOICE_RUN,
     "repeated_usage_audit": REPEATED_USAGE_AUDIT,
+    "itemised_bills": ITEMISED_BILLS,
+    "cheapest_plan": CHEAPEST_PLAN,
 }
