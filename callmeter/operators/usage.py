@@ -119,8 +119,8 @@ def window_record_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("record_type").agg(F.count(F.lit(1)).alias("n"))
 
 
-def usage_per_subscriber(records: DataFrame) -> DataFrame:
-    """Fused voice seconds, SMS count and data megabytes per subscriber id.
+def usage_per_subscriber(records: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Fused voice seconds, SMS count and data megabytes per subscriber id (and per further columns ``by``).
 
     Party text is matched to subscriber ids (trimmed, optional sign, digits);
     records whose party names no id are dropped here, before the shuffle.
@@ -128,10 +128,10 @@ def usage_per_subscriber(records: DataFrame) -> DataFrame:
     rtype = F.col("record_type")
     keyed = (records
              .where(rtype.isin(VOICE, SMS, DATA))
-             .select(rtype, subscriber_key(billed_party(rtype)).alias("customer_id"), "duration_sec",
+             .select(rtype, *by, subscriber_key(billed_party(rtype)).alias("customer_id"), "duration_sec",
                      F.col("data_volume_mb").cast(VOLUME_DECIMAL).alias("volume"))
              .where(F.col("customer_id").isNotNull()))
-    return keyed.groupBy("customer_id").agg(
+    return keyed.groupBy("customer_id", *by).agg(
         F.sum(F.when(rtype == VOICE, F.col("duration_sec"))).cast("bigint").alias("voice_usage"),
         F.count(F.when(rtype == SMS, F.lit(1))).alias("sms_usage"),
         F.sum(F.when(rtype == DATA, F.col("volume"))).alias("data_usage"),

@@ -1,13 +1,15 @@
-"""Streaming mediation: equal to the batch result, across a stop, a restart and a replayed batch."""
+"""Streaming mediation and daily usage: equal to the batch result, across a stop, a restart and a replayed batch."""
 
 from __future__ import annotations
 
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from callmeter.operators import mediation
-from callmeter.streaming import mediation_stream
+from callmeter.sources import versions
+from callmeter.streaming import mediation_stream, usage_stream
 
 INGEST = "2026-04-30T12:00:00Z"
 
@@ -61,7 +63,63 @@ def test_stream_equals_batch_across_restart_and_replay(spark, odd_dir, scratch_d
     assert final.count() == expected.count()
     assert final.exceptAll(expected).count() == 0
     assert expected.exceptAll(final).count() == 0
-    batch_dirs = [d for d in os.listdir(os.path.join(out, "valid_records")) if d.startswith("batch_id=")]
-    assert len(batch_dirs) == 4
+    parts = versions.current_parts(spark, os.path.join(out, "valid_records"))
+    assert [(part["first"], part["last"]) for part in parts] == [(0, 0), (1, 1), (2, 2), (3, 3)]
     published = spark.read.text(os.path.join(out, "invalid-records")).count()
     assert published == expected.where("reject_reason IS NOT NULL").count()
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Leave the checkpoint as a job does that died after writing its last batch, before committing it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_merging_parts_changes_no_record(spark, odd_dir, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    _split_messages(odd_dir, inbox, 7)
+    out, checkpoint = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "checkpoint")
+    run = dict(ingest_time=INGEST, files_per_trigger=1, merge_at=2)
+    mediation_stream.run_mediation_stream(spark, inbox, out, checkpoint, **run)
+    _forget_last_commit(checkpoint)
+    final = mediation_stream.run_mediation_stream(spark, inbox, out, checkpoint, **run)
+    expected = _batch_result(spark, odd_dir)
+    assert final.count() == expected.count() and final.exceptAll(expected).isEmpty()
+    assert len(versions.current_parts(spark, os.path.join(out, "valid_records"))) <= 4
+    raw = {r["raw"] for r in mediation_stream.read_records(spark, out).where("record_table = 'valid'").select("raw").distinct().collect()}
+    assert raw == {None}
+
+
+def test_merged_batch_can_run_again(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    for batch in range(4):
+        versions.add_batch(spark.range(batch * 10, batch * 10 + 10), table, batch)
+    before = versions.read_version(spark, table)
+    assert versions.merge_parts(spark, table, before=4, merge_at=2)
+    versions.add_batch(spark.range(10, 13), table, 1)
+    assert sorted(r["id"] for r in versions.read_version(spark, table).collect()) == [*range(13), *range(20, 40)]
+    assert before.count() == 40  # a reader that began earlier still sees its version
+
+
+def test_daily_usage_for_any_order_split_and_restart(spark, odd_dir, scratch_dir):
+    whole = usage_stream.run_daily_usage(spark, os.path.join(odd_dir, "cdr_messages.parquet"),
+                                         os.path.join(scratch_dir, "whole"), ingest_time=INGEST)
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    _split_messages(odd_dir, inbox, 5)
+    out, checkpoint = os.path.join(scratch_dir, "split"), os.path.join(scratch_dir, "checkpoint")
+    run = dict(ingest_time=INGEST, files_per_trigger=1, merge_at=2)
+    usage_stream.run_daily_usage(spark, inbox, out, checkpoint, **run)
+    _forget_last_commit(checkpoint)
+    split = usage_stream.run_daily_usage(spark, inbox, out, checkpoint, **run)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, whole.collect()))
+
+    counted = mediation.as_usage_records(_batch_result(spark, odd_dir).withColumn("raw", F.lit("")))
+    voice = counted.where("record_type = 1 AND trim(caller_id) RLIKE '^[+-]?[0-9]+$' AND timestamp LIKE '2026-04-1%'")
+    expected = voice.agg(F.sum("duration_sec")).first()[0]
+    days = whole.where("event_date BETWEEN '2026-04-10' AND '2026-04-19'")
+    assert days.agg(F.sum("voice_usage")).first()[0] == expected
