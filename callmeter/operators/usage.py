@@ -50,8 +50,13 @@ class BillingWindow:
 
 
 def in_window(records: DataFrame, window: BillingWindow, time_col: str = "timestamp") -> DataFrame:
-    """Keep records whose event time lies in the window; unreadable times are in no window."""
+    """Keep records whose event time lies in the window; unreadable times are in no window.
+
+    Records stored by ``event_date`` are read from the dates that the window touches only.
+    """
     text = F.col(time_col)
+    if "event_date" in records.columns:
+        records = records.where(F.col("event_date").between(F.lit(window.start.date()), F.lit(window.end.date())))
     return (records
             .where(text.isNotNull() & window.text_prefilter(text))
             .withColumn("event_ts", parse_event_time(text))

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callmeter import session
 from callmeter.operators import catalog, itemised, rating, usage
+from callmeter.operators.mediation import with_event_date
 from callmeter.plans import cycle
 from callmeter.sources.tables import read_table, write_table
 
@@ -76,7 +78,7 @@ def run_usage_totals(spark: SparkSession, tables_dir: str, out_dir: str, as_of:
     """
     rtype = F.col("record_type")
     counts = Observation("window_record_counts")
-    records = windowed_records(spark, tables_dir, as_of).observe(
+    records = windowed_records(spark, tables_dir, cycle.run_time(spark, as_of)).observe(
         counts, *[F.count_if(rtype == t).alias(name) for t, name in ((1, "voice"), (2, "sms"), (3, "data"))])
     staged = os.path.join(out_dir, "_usage_by_party")
     write_table(usage.usage_by_party(records), staged)
@@ -174,9 +176,27 @@ def itemised_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itemised.itemise(records, _subscribers(spark, tables_dir), catalog.compile_plans(accepted))
 
 
+def store_by_event_date(records: DataFrame, path: str) -> None:
+    """Write records into one folder per UTC date of their event time (null where it cannot be read).
+
+    Rebalancing gives each date few files and splits a date that is too large for one task.
+    """
+    write_table(with_event_date(records).hint("rebalance", "event_date"), path, partition_by=["event_date"])
+
+
+def billing_run_by_event_date(spark: SparkSession, tables_dir: str, as_of: str = "2026-04-16T09:30:00Z") -> DataFrame:
+    """Store all records by event date, then bill a trailing month from the dates that it touches."""
+    session.configure(spark)
+    path = session.shared_dir(spark, "records_by_date", uuid.uuid4().hex)
+    store_by_event_date(read_table(spark, tables_dir, "usage_records"), path)
+    accepted, _ = validated_plans(spark, tables_dir)
+    records = usage.in_window(spark.read.parquet(path), usage.BillingWindow.ending_at(as_of))
+    return bills_from(spark, records, _subscribers(spark, tables_dir), accepted)
+
+
 def run_monthly_billing(spark: SparkSession, tables_dir: str, out_dir: str, as_of: str | None = None,
                         voice_unit_seconds: int | None = None) -> str:
     """Validate and load the catalog, then overwrite the ``customer_bills`` table (one bill per subscriber)."""
     target = os.path.join(out_dir, "customer_bills")
-    write_table(monthly_bills(spark, tables_dir, as_of, voice_unit_seconds), target)
+    write_table(monthly_bills(spark, tables_dir, cycle.run_time(spark, as_of), voice_unit_seconds), target)
     return target

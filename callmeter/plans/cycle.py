@@ -3,13 +3,16 @@
 Every job takes its clocks as parameters.  When a caller passes none, the
 job reads them from the session (``callmeter.asOf``, ``callmeter.ingestTime``,
 ``callmeter.billingDate``), so a scheduler can set them per run with
-``--conf``.  Without either, jobs close the April 2026 cycle: the trailing
-month ending 2026-05-01T00:00:00Z, with messages mediated at
-2026-04-30T12:00:00Z.
+``--conf``.  Without either, jobs that store their results (``run_...``,
+``close_month``) use the current time, and queries, which must give the same rows
+whenever they run, show the April 2026 cycle: the trailing month ending
+2026-05-01T00:00:00Z, with messages mediated at 2026-04-30T12:00:00Z.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import SparkSession
 
 DEFAULT_AS_OF = "2026-05-01T00:00:00Z"
@@ -22,6 +25,11 @@ def as_of(spark: SparkSession, value: str | None = None) -> str:
     return value or spark.conf.get("callmeter.asOf", None) or DEFAULT_AS_OF
 
 
+def run_time(spark: SparkSession, value: str | None = None) -> str:
+    """The end of the month that a storing job bills: as given, as set for the session, or now."""
+    return value or spark.conf.get("callmeter.asOf", None) or datetime.now(timezone.utc).isoformat(timespec="seconds")
+
+
 def ingest_time(spark: SparkSession, value: str | None = None) -> str:
     return value or spark.conf.get("callmeter.ingestTime", None) or DEFAULT_INGEST_TIME
 

@@ -5,6 +5,9 @@ pass an explicit schema, so a scan never infers types and Catalyst can prune
 columns and push filters into the Parquet reader.  Other formats supported by
 the session (``json``, ``orc``, or a document-store connector when its jar is
 installed) go through the same calls with ``fmt`` and ``options``.
+
+Where a folder also holds a versioned table of the name (``callmeter.sources.versions``),
+that one is read: it is what a job has made of the original table.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from callmeter.schemas import TABLE_SCHEMAS
+from callmeter.sources import versions
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,9 +28,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
+def table_folder(tables_dir: str, name: str) -> str:
+    """Location of a versioned table."""
+    return f"{tables_dir.rstrip('/')}/{name}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet",
                options: dict[str, str] | None = None) -> DataFrame:
     """Read a whole stored table with its declared schema."""
+    if fmt == "parquet" and versions.current_parts(spark, table_folder(tables_dir, name)) is not None:
+        return versions.read_version(spark, table_folder(tables_dir, name))
     reader = spark.read.format(fmt).options(**(options or {}))
     if name in TABLE_SCHEMAS:
         reader = reader.schema(TABLE_SCHEMAS[name])

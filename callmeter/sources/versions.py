@@ -28,7 +28,7 @@ FILE_BYTES = 256 << 20
 MERGE_AT = 16  # parts of one level that are merged into one of the next
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path as it names it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -36,7 +36,7 @@ def _hadoop(spark: SparkSession, path: str):
 
 def current_parts(spark: SparkSession, path: str) -> list[dict] | None:
     """Parts of the table as last published, or None where no versioned table is."""
-    files, pointer = _hadoop(spark, f"{path}/{CURRENT}")
+    files, pointer = hadoop_path(spark, f"{path}/{CURRENT}")
     if not files.exists(pointer):
         return None
     stream = files.open(pointer)
@@ -48,11 +48,11 @@ def current_parts(spark: SparkSession, path: str) -> list[dict] | None:
 
 def _publish(spark: SparkSession, path: str, parts: list[dict]) -> None:
     jvm = spark._jvm
-    files, draft = _hadoop(spark, f"{path}/_draft-{uuid.uuid4().hex}.json")
+    files, draft = hadoop_path(spark, f"{path}/_draft-{uuid.uuid4().hex}.json")
     out = files.create(draft)
     out.write(bytearray(json.dumps(parts).encode()))
     out.close()
-    _, pointer = _hadoop(spark, f"{path}/{CURRENT}")
+    _, pointer = hadoop_path(spark, f"{path}/{CURRENT}")
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
@@ -116,8 +116,8 @@ def merge_parts(spark: SparkSession, path: str, before: int, combine: Callable[[
         small = [part for part in parts if part["level"] == level and part["last"] < before]
         if len(small) < merge_at:
             continue
-        files = _hadoop(spark, path)[0]
-        size = sum(files.getContentSummary(_hadoop(spark, f"{path}/{part['folder']}")[1]).getLength() for part in small)
+        files = hadoop_path(spark, path)[0]
+        size = sum(files.getContentSummary(hadoop_path(spark, f"{path}/{part['folder']}")[1]).getLength() for part in small)
         rows = _read_parts(spark, path, small)
         rows = combine(rows.drop(BATCH)).withColumn(BATCH, F.lit(None).cast("long")) if combine else rows
         folder = f"merged-{uuid.uuid4().hex}"

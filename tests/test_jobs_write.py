@@ -6,6 +6,8 @@ import os
 
 from callmeter.plans import billing, catalog_jobs, mediation_jobs
 
+AS_OF = "2026-05-01T00:00:00Z"
+
 
 def _same(a, b):
     assert a.count() == b.count()
@@ -13,24 +15,24 @@ def _same(a, b):
 
 
 def test_usage_totals_tables(spark, sf001, scratch_dir):
-    counts = billing.run_usage_totals(spark, sf001, scratch_dir)
+    counts = billing.run_usage_totals(spark, sf001, scratch_dir, AS_OF)
     in_window = {r["record_type"]: r["n"] for r in billing.window_record_counts(spark, sf001).collect()}
     assert counts == {"voice": in_window[1], "sms": in_window[2], "data": in_window[3]}
     stored = spark.read.parquet(os.path.join(scratch_dir, "analytics_voice_calls_total_duration"))
     _same(stored, billing.voice_total_duration(spark, sf001))
     # A second run overwrites; it keeps no history.
-    billing.run_usage_totals(spark, sf001, scratch_dir)
+    billing.run_usage_totals(spark, sf001, scratch_dir, AS_OF)
     _same(spark.read.parquet(os.path.join(scratch_dir, "analytics_data_usage_total")),
           billing.data_total_volume(spark, sf001))
 
 
 def test_bills_table(spark, sf001, scratch_dir):
-    path = billing.run_monthly_billing(spark, sf001, scratch_dir)
+    path = billing.run_monthly_billing(spark, sf001, scratch_dir, AS_OF)
     _same(spark.read.parquet(path), billing.monthly_billing_run(spark, sf001))
 
 
 def test_mediation_tables_and_end_to_end(spark, sf001, scratch_dir):
-    result = mediation_jobs.run_end_to_end_billing(spark, sf001, scratch_dir)
+    result = mediation_jobs.run_end_to_end_billing(spark, sf001, scratch_dir, AS_OF)
     assert result["valid"] + result["rejected"] == result["input"]
     invalid = spark.read.parquet(result["paths"]["invalid_records"])
     assert invalid.where("raw IS NULL AND reject_reason <> 'Parse Error'").count() == 0
@@ -44,5 +46,20 @@ def test_catalog_and_subscriber_tables(spark, sf001, scratch_dir):
     paths = catalog_jobs.run_rate_plan_catalog_load(spark, sf001, scratch_dir)
     quarantined = spark.read.parquet(paths["rate_plans_quarantine"]).collect()
     assert quarantined and all(r["reject_reason"] == "Invalid Tier" for r in quarantined)
-    path = catalog_jobs.run_subscriber_upsert(spark, sf001, scratch_dir)
-    _same(spark.read.parquet(path), catalog_jobs.subscriber_upsert(spark, sf001))
+
+
+def test_saved_subscribers_are_what_later_jobs_see(spark, sf001, scratch_dir):
+    for name in ("subscribers", "subscriber_updates"):
+        spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    merged = catalog_jobs.subscriber_upsert(spark, sf001)
+    for _ in range(2):  # saving the same changes again changes nothing
+        catalog_jobs.run_subscriber_upsert(spark, scratch_dir, scratch_dir)
+        _same(catalog_jobs.customer_directory(spark, scratch_dir), merged)
+
+
+def test_billing_reads_only_the_dates_of_the_month(spark, odd_dir):
+    as_of = "2026-04-16T09:30:00Z"
+    stored = billing.billing_run_by_event_date(spark, odd_dir, as_of)
+    _same(stored, billing.monthly_bills(spark, odd_dir, as_of))
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2026-04-16" in plan
