@@ -140,6 +140,7 @@ def usage_per_subscriber(records: DataFrame, by: tuple[str, ...] = ()) -> DataFr
         F.sum(F.when(rtype == VOICE, F.col("duration_sec"))).cast("bigint").alias("voice_usage"),
         F.count(F.when(rtype == SMS, F.lit(1))).alias("sms_usage"),
         F.sum(F.when(rtype == DATA, F.col("volume"))).alias("data_usage"),
+        F.count(F.lit(1)).alias("record_count"),
     )
 
 
