@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from callmeter.llm.components import stored
 
+FEW_SOURCES = 100_000
 RANK_BUCKETS = 4096
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -74,6 +75,16 @@ def _rank(max_copies: int, seed: int) -> Column:
     return F.when(chance > 0, odds / (odds + (1 - random) * chance))
 
 
+def _beside_documents(plan: DataFrame) -> DataFrame:
+    """Store settings per source, and have them broadcast if the sources are few.
+
+    Documents then stay where they are, however many share a source.  With more
+    than ``FEW_SOURCES`` they are joined by a shuffle, whose hot keys Spark splits.
+    """
+    plan = stored(plan)
+    return F.broadcast(plan) if plan.count() <= FEW_SOURCES else plan
+
+
 def source_plan(sized: DataFrame, weights: Sequence[float], max_copies: int, seed: int) -> DataFrame:
     """Settings of each source of ``sized(doc_id, source, size)``.
 
@@ -87,8 +98,8 @@ def source_plan(sized: DataFrame, weights: Sequence[float], max_copies: int, see
                .join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))))
     levels = (lengths.withColumn("level", _level("most", "weight", "target", "source"))
               .groupBy(F.col("source").alias("of")).agg(F.max("level").alias("level")))
-    plan = stored(targets.join(levels, F.col("source").eqNullSafe(F.col("of")), "left")
-                  .select("source", "source_size", "target", F.coalesce("level", F.lit(0.0)).alias("level")))
+    plan = _beside_documents(targets.join(levels, F.col("source").eqNullSafe(F.col("of")), "left")
+                             .select("source", "source_size", "target", F.coalesce("level", F.lit(0.0)).alias("level")))
 
     ranked = (sized.join(plan.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
               .select("source", "size", _rank(max_copies, seed).alias("rank"),
@@ -108,8 +119,8 @@ def source_plan(sized: DataFrame, weights: Sequence[float], max_copies: int, see
     cut = (near.filter("taken - size / 2.0 <= open").groupBy(F.col("source").alias("in")).agg(F.max("rank").alias("rank")))
     last = edge.join(cut, F.col("of").eqNullSafe(F.col("in")), "left").select(
         "of", F.coalesce("rank", F.col("edge") / float(RANK_BUCKETS)).alias("last_rank"))
-    return plan.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "source", "source_size", "target", "level", F.coalesce("last_rank", F.lit(-1.0)).alias("last_rank"))
+    return _beside_documents(plan.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
+        "source", "source_size", "target", "level", F.coalesce("last_rank", F.lit(-1.0)).alias("last_rank")))
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame, max_copies: int, seed: int) -> DataFrame:
@@ -143,7 +154,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1.0,), max_copies:
 def repeat_documents(docs: DataFrame, weights: Sequence[float] = (1.0,), max_copies: int = 3,
                      seed: int = 20260401) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it, with its columns."""
-    plan = stored(source_plan(stored(_sized(docs)), weights, max_copies, seed))
+    plan = source_plan(stored(_sized(docs)), weights, max_copies, seed)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count().alias("size"))
     mixed = _with_copies(rows, plan, max_copies, seed).filter("copies > 0")
     return mixed.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
