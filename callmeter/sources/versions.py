@@ -46,7 +46,8 @@ def current_parts(spark: SparkSession, path: str) -> list[dict] | None:
         stream.close()
 
 
-def _publish(spark: SparkSession, path: str, parts: list[dict]) -> None:
+def publish(spark: SparkSession, path: str, parts: list[dict]) -> None:
+    """Make ``parts`` the content of the table from now on."""
     jvm = spark._jvm
     files, draft = hadoop_path(spark, f"{path}/_draft-{uuid.uuid4().hex}.json")
     out = files.create(draft)
@@ -59,11 +60,16 @@ def _publish(spark: SparkSession, path: str, parts: list[dict]) -> None:
     context.rename(files.makeQualified(draft), files.makeQualified(pointer), options)
 
 
+def _part(folder: str, first: int, last: int, level: int) -> dict:
+    """A subfolder with the batches it holds; rows of those ``without`` have been replaced."""
+    return {"folder": folder, "first": first, "last": last, "without": [], "level": level}
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Store ``df`` as the whole content of the table, which it may itself have been read from."""
     folder = f"data-{uuid.uuid4().hex}"
-    df.write.parquet(f"{path}/{folder}")
-    _publish(df.sparkSession, path, [{"folder": folder}])
+    df.withColumn(BATCH, F.lit(None).cast("long")).write.parquet(f"{path}/{folder}")
+    publish(df.sparkSession, path, [_part(folder, -1, -1, 1)])
 
 
 def add_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -77,16 +83,23 @@ def add_batch(df: DataFrame, path: str, batch_id: int) -> None:
                 continue
             part = part | {"without": sorted({*part["without"], batch_id})}
         parts.append(part)
-    parts.append({"folder": folder, "first": batch_id, "last": batch_id, "without": [], "level": 0})
-    _publish(spark, path, parts)
+    parts.append(_part(folder, batch_id, batch_id, 0))
+    publish(spark, path, parts)
+
+
+def add_rows(df: DataFrame, path: str) -> None:
+    """Append rows that belong to no micro-batch."""
+    earlier = current_parts(df.sparkSession, path) or []
+    add_batch(df, path, min([part["first"] for part in earlier] + [-1]) - 1)
 
 
 def _read_parts(spark: SparkSession, path: str, parts: list[dict]) -> DataFrame:
-    whole = [f"{path}/{part['folder']}" for part in parts if not part.get("without")]
+    whole = [f"{path}/{part['folder']}" for part in parts if not part["without"]]
     reads = [spark.read.parquet(*whole)] if whole else []
     for part in parts:
-        if part.get("without"):
-            reads.append(spark.read.parquet(f"{path}/{part['folder']}").where(~F.col(BATCH).isin(part["without"])))
+        if part["without"]:
+            reads.append(spark.read.parquet(f"{path}/{part['folder']}").where(
+                F.col(BATCH).isNull() | ~F.col(BATCH).isin(part["without"])))
     out = reads[0]
     for read in reads[1:]:
         out = out.unionByName(read)
@@ -122,8 +135,7 @@ def merge_parts(spark: SparkSession, path: str, before: int, combine: Callable[[
         rows = combine(rows.drop(BATCH)).withColumn(BATCH, F.lit(None).cast("long")) if combine else rows
         folder = f"merged-{uuid.uuid4().hex}"
         rows.repartition(max(1, math.ceil(size / FILE_BYTES))).write.parquet(f"{path}/{folder}")
-        merged = {"folder": folder, "first": min(p["first"] for p in small), "last": max(p["last"] for p in small),
-                  "without": [], "level": level + 1}
-        _publish(spark, path, [part for part in parts if part not in small] + [merged])
+        merged = _part(folder, min(p["first"] for p in small), max(p["last"] for p in small), level + 1)
+        publish(spark, path, [part for part in parts if part not in small] + [merged])
         return True
     return False
