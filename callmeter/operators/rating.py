@@ -87,8 +87,9 @@ def total_charge(lines: Column) -> Column:
     return F.aggregate(lines, F.lit(0).cast(ACCUMULATOR), lambda acc, x: (acc + x["charge"]).cast(ACCUMULATOR))
 
 
-def bills(rated: DataFrame, voice_usage: Column | None = None) -> DataFrame:
-    """One bill per subscriber row: four charges and three usages, as doubles."""
+def bills(rated: DataFrame, voice_usage: Column | None = None,
+          keep: tuple[str, ...] = ("customer_id", "customerName", "subscriptionType")) -> DataFrame:
+    """One bill per subscriber row: four charges and three usages, as doubles, after the columns to ``keep``."""
     lines = F.col("lines")
     zero = F.lit(0).cast(ACCUMULATOR)
 
@@ -96,7 +97,7 @@ def bills(rated: DataFrame, voice_usage: Column | None = None) -> DataFrame:
         return F.coalesce(_last_line(lines, service)["charge"], zero).cast("double")
 
     return rated.select(
-        "customer_id", "customerName", "subscriptionType",
+        *keep,
         total_charge(lines).cast("double").alias("total_charge"),
         charge_of(VOICE).alias("voice_charge"),
         charge_of(SMS).alias("sms_charge"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callmeter import session
-from callmeter.operators import catalog, itemised, rating, usage
+from callmeter.operators import catalog, itemised, plan_changes, rating, usage
 from callmeter.operators.mediation import with_event_date
 from callmeter.plans import cycle
 from callmeter.sources.tables import read_table, write_table
@@ -162,6 +162,13 @@ def service_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rating.service_charges(rated)
 
 
+def plan_change_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The month's usage per subscriber and plan, each record priced on the plan in force when it happened."""
+    accepted, _ = validated_plans(spark, tables_dir)
+    periods = plan_changes.plan_periods(_subscribers(spark, tables_dir), read_table(spark, tables_dir, "subscriber_updates"))
+    return plan_changes.bills_by_plan(windowed_records(spark, tables_dir), periods, catalog.compile_plans(accepted))
+
+
 def cheapest_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every subscriber's month priced on all full plans: the cheapest, and what it would save."""
     accepted, _ = validated_plans(spark, tables_dir)
