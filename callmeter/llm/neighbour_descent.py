@@ -2,18 +2,22 @@
 
 Equal vectors are folded into one.  Every vector keeps a list of near neighbours.
 The first lists come from sorting the vectors by random hyperplanes and comparing
-them within stretches.  Then neighbours of neighbours are compared.  The short
-lists only guide the search: every comparison also reports which of its vectors
-links connect, so no link found is lost to a full list.
-
-How much the orders find is measured with planted partners.  Some vectors get a
-made-up partner at the linking angle, the hardest one to meet, and orders are
-added until nearly all partners have met.  Their number so follows the table's
-size and density, and rare links need no larger sample.
+them within stretches.  Then neighbours of neighbours are compared, turn by turn.
+A list that holds nothing but links is enlarged by neighbours beyond the linking
+angle, so that the search can leave a dense group.  The lists only guide the
+search: every comparison also reports which of its vectors links connect, so no
+link found is lost to a full list.
+
+Recall is audited with planted partners.  Some vectors get a made-up partner at
+the linking angle, the hardest one to find.  Partners search for neighbours like
+all others but are nobody's neighbour, and turns are added until nearly all of
+them have found a link.  The number of turns so follows the table's size, and
+rare links need no larger sample.  In a dense group a partner links with several
+vectors, any of which ties it to the group, so such groups need few turns.
 
 Links themselves are counted exactly within the groups that the graph connects.
 Vectors near their group's centre are all linked with each other and need no
-comparison; only the others are compared, in blocks.
+comparison; only the others are compared, in bands that bound every task.
 """
 
 from __future__ import annotations
@@ -26,13 +30,13 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from callmeter.llm.components import connected_components, stored
 
 STRETCH = 1024
-BLOCK = 256
-EDGE = "label int, a long, b long, cosine double, kind int"
+BAND = 8192
+EDGE = "label int, a long, planted boolean, b long, cosine double, kind int"
 NEIGHBOURS, CONNECTED, MET = range(3)
 
 
@@ -40,7 +44,7 @@ NEIGHBOURS, CONNECTED, MET = range(3)
 class DescentSettings:
     """Neighbours further than ``near`` cannot lead to a link and are not followed.
 
-    Orders are added until the share ``recall`` of the planted partners has met.
+    Turns are added until the share ``recall`` of the planted partners has found a link.
     """
 
     cosine: float = 0.93
@@ -76,7 +80,9 @@ def _partner_rows(batches: Iterator[pa.RecordBatch], s: DescentSettings) -> Iter
             aside = np.random.default_rng(s.seed).normal(size=x.shape)
             aside -= (aside * x).sum(axis=1, keepdims=True) * x
             aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
-            partner = (s.cosine * x + np.sqrt(1 - s.cosine ** 2) * aside).astype(np.float32)
+            # Just inside the linking angle, so that rounding to single precision breaks no link.
+            cosine = min(s.cosine + 1e-5, 1.0)
+            partner = (cosine * x + np.sqrt(1 - cosine ** 2) * aside).astype(np.float32)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(list(partner), pa.list_(pa.float32()))],
                                              ["vec_id", "label", "vector"])
 
@@ -105,41 +111,50 @@ def _first_reached(linked: np.ndarray) -> np.ndarray:
         first = lower
 
 
-def _edges(label: np.ndarray, ids: np.ndarray, x: np.ndarray, s: DescentSettings) -> list[tuple[np.ndarray, ...]]:
-    """The nearest neighbours of each vector among these, near ones only, and all that links connect."""
+def _best(cosine: np.ndarray, rows: np.ndarray, s: DescentSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest columns of each of these rows that are near enough to follow."""
+    keep = min(s.neighbours, cosine.shape[1])
+    best = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep]
+    at, k = np.nonzero(np.take_along_axis(cosine, best, axis=1) >= s.near)
+    return rows[at], best[at, k]
+
+
+def _edges(label: np.ndarray, ids: np.ndarray, planted: np.ndarray, x: np.ndarray, s: DescentSettings) -> list[tuple[np.ndarray, ...]]:
+    """The nearest neighbours of each vector among these, all that links connect, and planted partners with a link."""
     cosine = x @ x.T
-    cosine[(label[:, None] != label[None, :]) | (ids[:, None] == ids[None, :])] = -2
-    first = _first_reached(cosine >= s.cosine)
+    cosine[(label[:, None] != label[None, :]) | planted[None, :]] = -2
+    np.fill_diagonal(cosine, -2)
+    linked = cosine >= s.cosine
+    n_links = linked.sum(axis=1)
+    met = np.flatnonzero(planted & (n_links > 0))
+    linked[planted] = False
+    first = _first_reached(linked)
     tied = np.flatnonzero(first != np.arange(len(ids)))
-    keep = min(s.neighbours, len(ids) - 1)
-    best = np.argpartition(-cosine, keep - 1, axis=1)[:, :keep] if keep > 0 else np.zeros((len(ids), 0), int)
-    rows = np.repeat(np.arange(len(ids)), best.shape[1])
-    best = best.ravel()
-    near = cosine[rows, best] >= s.near
-    rows, best = rows[near], best[near]
-    return [(label[rows], ids[rows], ids[best], cosine[rows, best], np.full(len(rows), NEIGHBOURS)),
-            (label[tied], ids[tied], ids[first[tied]], np.ones(len(tied)), np.full(len(tied), CONNECTED))]
+    rows, best = _best(cosine, np.arange(len(ids)), s)
+    full = np.flatnonzero(n_links >= s.neighbours)
+    if len(full):
+        beyond = _best(np.where(cosine[full] < s.cosine, cosine[full], -2), full, s)
+        rows, best = np.append(rows, beyond[0]), np.append(best, beyond[1])
+    return [(label[rows], ids[rows], planted[rows], ids[best], cosine[rows, best], np.full(len(rows), NEIGHBOURS)),
+            (label[tied], ids[tied], planted[tied], ids[first[tied]], np.ones(len(tied)), np.full(len(tied), CONNECTED)),
+            (label[met], ids[met], planted[met], ids[met], np.ones(len(met)), np.full(len(met), MET))]
 
 
 def _edge_batch(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    label, a, b, cosine, kind = (np.concatenate(x) for x in zip(*parts))
-    return pa.RecordBatch.from_arrays([pa.array(label, pa.int32()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(cosine),
-                                       pa.array(kind, pa.int32())], ["label", "a", "b", "cosine", "kind"])
+    types = [pa.int32(), pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.int32()]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x), kind) for x, kind in zip(zip(*parts), types)],
+                                      ["label", "a", "planted", "b", "cosine", "kind"])
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch], s: DescentSettings) -> Iterator[pa.RecordBatch]:
-    """Compare sorted vectors within stretches, and report planted partners that lie in one with their vector."""
+    """Compare sorted vectors within stretches."""
     for whole in batches:
         parts = []
         for batch in _by_length(whole, 2) if whole.num_rows else ():
             for start in range(0, batch.num_rows, STRETCH):
                 part = batch.slice(start, STRETCH)
-                planted = part.column(3).to_numpy(zero_copy_only=False)
-                ids, label = part.column(0).to_numpy(), part.column(1).to_numpy()
-                met = planted & np.isin(ids, ids[~planted])
-                parts.append((label[met], ids[met], ids[met], np.ones(met.sum()), np.full(met.sum(), MET)))
-                if not planted.all():
-                    parts += _edges(label[~planted], ids[~planted], _matrix(part.column(2).filter(pa.array(~planted))), s)
+                parts += _edges(part.column(1).to_numpy(), part.column(0).to_numpy(), part.column(3).to_numpy(zero_copy_only=False),
+                                _matrix(part.column(2)), s)
         if parts:
             yield _edge_batch(parts)
 
@@ -156,37 +171,45 @@ def _first_edges(vectors: DataFrame, orders: range, s: DescentSettings) -> DataF
 
 
 def _nearest(edges: DataFrame, s: DescentSettings) -> DataFrame:
-    """Cut each list to its nearest neighbours."""
-    lists = edges.groupBy("label", "a").agg(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False).alias("best"))
-    return (lists.select("label", "a", F.explode(F.slice("best", 1, s.neighbours)).alias("n"))
-            .select("label", "a", "n.b", "n.cosine", F.lit(NEIGHBOURS).alias("kind")))
+    """Cut each list to its nearest neighbours; lists full of links keep as many beyond them."""
+    key = ["label", "a", "planted"]
+    once = edges.repartition(*key).groupBy(*key, "b").agg(F.max("cosine").alias("cosine"))
+    link = F.col("cosine") >= s.cosine
+    order = (F.col("cosine").desc(), "b")
+    part = once.withColumn("link", link).withColumn("place", F.row_number().over(Window.partitionBy(*key, "link").orderBy(*order)))
+    short = part.filter(F.col("place") <= s.neighbours)
+    links = F.sum(F.col("link").cast("int")).over(Window.partitionBy(*key))
+    return (short.withColumn("links", links)
+            .filter(F.col("link") | (F.col("links") == s.neighbours) | (F.col("place") + F.col("links") <= s.neighbours))
+            .select(*key, "b", "cosine", F.lit(NEIGHBOURS).alias("kind")))
 
 
 def _group_rows(batches: Iterator[pa.RecordBatch], s: DescentSettings) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         parts = []
-        for label, ids, vectors in zip(batch.column(0).to_numpy(), batch.column(1), batch.column(2)):
-            ids = ids.values.to_numpy()
+        for label, members in zip(batch.column(0).to_numpy(), batch.column(1)):
+            ids, planted, vectors = members.values.flatten()
             if len(ids) > 1:
-                parts += _edges(np.full(len(ids), label), ids, _matrix(vectors.values), s)
+                parts += _edges(np.full(len(ids), label), ids.to_numpy(), planted.to_numpy(zero_copy_only=False), _matrix(vectors), s)
         if parts:
             yield _edge_batch(parts)
 
 
-def _descend(edges: DataFrame, vectors: DataFrame, s: DescentSettings) -> DataFrame:
+def _descend(lists: DataFrame, vectors: DataFrame, s: DescentSettings) -> DataFrame:
     """Compare the vectors that share a neighbour, in groups of bounded size."""
-    both = edges.select("label", "a", "b").union(edges.select("label", "b", "a")).distinct()
-    moved = both.join(vectors.select(F.col("vec_id").alias("b"), "vector", F.size("vector").alias("size")), "b")
+    listed = lists.filter("not planted").select("label", F.col("a").alias("centre"), F.col("b").alias("vec_id"), "planted")
+    listing = lists.select("label", F.col("b").alias("centre"), F.col("a").alias("vec_id"), "planted")
+    both = listed.union(listing).distinct()
+    moved = both.join(vectors.select("vec_id", "planted", "vector", F.size("vector").alias("size")), ["vec_id", "planted"])
     # A vector that is everyone's neighbour has many groups, split by hash.
-    crowd = both.groupBy("a").agg(F.ceil(F.count("*") / (4 * s.neighbours)).alias("groups"))
-    groups = (moved.join(crowd, "a").groupBy("label", "a", "size", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
-              .agg(F.collect_list(F.struct("b", "vector")).alias("members")))
-    return groups.select("label", F.col("members.b").alias("ids"), F.col("members.vector").alias("vectors")).mapInArrow(
-        partial(_group_rows, s=s), EDGE)
+    crowd = both.groupBy("centre").agg(F.ceil(F.count("*") / (4 * s.neighbours)).alias("groups"))
+    groups = (moved.join(crowd, "centre").groupBy("label", "centre", "size", F.pmod(F.xxhash64("vec_id"), F.col("groups")).alias("part"))
+              .agg(F.collect_list(F.struct("vec_id", "planted", "vector")).alias("members")))
+    return groups.select("label", "members").mapInArrow(partial(_group_rows, s=s), EDGE)
 
 
 def _connections(vectors: DataFrame, s: DescentSettings) -> DataFrame:
-    """Pairs ``a, b`` that links connect, from as many orders as the planted partners need to meet."""
+    """Pairs ``a, b`` that links connect, from as many turns as the planted partners need to find a link."""
     partners = stored(vectors.select("vec_id", "label", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(s.partners)
                       .mapInArrow(partial(_partner_rows, s=s), "vec_id long, label int, vector array<float>"))
     planted = partners.count()
@@ -197,28 +220,34 @@ def _connections(vectors: DataFrame, s: DescentSettings) -> DataFrame:
         fresh = stored(_first_edges(both, range(turn * s.orders, (turn + 1) * s.orders), s))
         near = fresh.filter(F.col("kind") == NEIGHBOURS)
         lists = stored(_nearest(near if lists is None else lists.union(near), s))
-        found = stored(_descend(lists, vectors, s))
+        found = stored(_descend(lists, both, s))
         lists = lists.union(found.filter(F.col("kind") == NEIGHBOURS))
-        tied = fresh.union(found).filter(F.col("kind") == CONNECTED).select("a", "b")
+        seen = fresh.union(found)
+        tied = seen.filter(F.col("kind") == CONNECTED).select("a", "b")
         connected = tied if connected is None else connected.union(tied)
-        met |= {r.a for r in fresh.filter(F.col("kind") == MET).select("a").distinct().collect()}
+        met |= {r.a for r in seen.filter(F.col("kind") == MET).select("a").distinct().collect()}
         if len(met) >= s.recall * planted:
             return connected
 
 
-def _count_rows(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """Links between two blocks: for the first block's vectors, and for the second's that lie in the core."""
-    for batch in batches:
-        ids, counts = [], []
-        for left, right in zip(batch.column(0), batch.column(1)):
-            a, b = left.values, right.values
-            one, two = a.field("vec_id").to_numpy(), b.field("vec_id").to_numpy()
-            linked = (_matrix(a.field("vector")) @ _matrix(b.field("vector")).T >= cosine) & (one[:, None] != two[None, :])
-            core = b.field("core").to_numpy(zero_copy_only=False)
-            ids += [one, two[core]]
-            counts += [linked @ b.field("weight").to_numpy(), a.field("weight").to_numpy() @ linked[:, core]]
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts))], ["vec_id", "n"])
+def _band_counts(rows: pa.Table, cosine: float) -> pa.Table:
+    """Links between two bands: for the first band's vectors, and for the second's that lie in the core."""
+    left = rows.column("left").combine_chunks()
+    one, two = rows.filter(left).combine_chunks(), rows.filter(pc.invert(left)).combine_chunks()
+    ids, weights = two.column("vec_id").to_numpy(), two.column("weight").to_numpy()
+    core = two.column("core").to_numpy()
+    found, counts, cored = [], [], np.zeros(core.sum(), np.int64)
+    if one.num_rows and two.num_rows:
+        y = _matrix(two.column("vector").combine_chunks()).T
+        for start in range(0, one.num_rows, STRETCH):
+            part = one.slice(start, STRETCH)
+            own = part.column("vec_id").to_numpy()
+            linked = (_matrix(part.column("vector").combine_chunks()) @ y >= cosine) & (own[:, None] != ids[None, :])
+            found.append(own)
+            counts.append(linked @ weights)
+            cored += part.column("weight").to_numpy() @ linked[:, core]
+    return pa.table({"vec_id": pa.array(np.concatenate([*found, ids[core]]), pa.int64()),
+                     "n": pa.array(np.concatenate([*counts, cored]), pa.int64())})
 
 
 def _link_counts(vectors: DataFrame, groups: DataFrame, s: DescentSettings) -> DataFrame:
@@ -234,13 +263,23 @@ def _link_counts(vectors: DataFrame, groups: DataFrame, s: DescentSettings) -> D
     half = float(np.cos(np.arccos(s.cosine) / 2)) + 1e-9
     placed = stored(units.join(centres, F.col("component") == F.col("of")).select(
         "component", "vec_id", "weight", "vector", F.coalesce(F.expr(f"{dot} >= {half} * {norm}"), F.lit(False)).alias("core")))
-    sizes = placed.groupBy(F.col("component").alias("of")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.sum(F.when(F.col("core"), F.col("weight")).otherwise(0)).alias("n_core"))
-    blocked = placed.join(sizes, F.col("component") == F.col("of")).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("component", "block").agg(F.collect_list(F.struct("vec_id", "weight", "vector", "core")).alias(name)).drop("block")
-    pairs = blocks(blocked.filter("not core"), "one").join(blocks(blocked, "two"), "component")
-    compared = pairs.select("one", "two").mapInArrow(partial(_count_rows, cosine=s.cosine), "vec_id long, n long")
-    return blocked.filter("core").select("vec_id", (F.col("n_core") - F.col("weight")).alias("n")).union(compared).groupBy("vec_id").agg(F.sum("n").alias("n"))
+    outside = F.sum((~F.col("core")).cast("long"))
+    sizes = placed.groupBy(F.col("component").alias("of")).agg(
+        F.ceil(outside / BAND).alias("lefts"), F.ceil(F.count("*") / BAND).alias("rights"),
+        F.sum(F.when(F.col("core"), F.col("weight")).otherwise(0)).alias("n_core"))
+    sized = placed.join(sizes, F.col("component") == F.col("of"))
+
+    def bands(rows: DataFrame, left: bool) -> DataFrame:
+        """Each vector in its own band, once for every band that it meets."""
+        own, met = ("lefts", "rights") if left else ("rights", "lefts")
+        mine, other = ("one", "two") if left else ("two", "one")
+        spread = rows.select("component", "vec_id", "weight", "vector", "core", F.lit(left).alias("left"),
+                             F.pmod(F.xxhash64("vec_id"), F.col(own)).alias(mine), F.explode(F.sequence(F.lit(0), F.col(met) - 1)).alias(other))
+        return spread.select("component", "one", "two", "left", "vec_id", "weight", "core", "vector")
+
+    compared = (bands(sized.filter("not core"), True).union(bands(sized.filter("lefts > 0"), False))
+                .groupBy("component", "one", "two").applyInArrow(lambda rows: _band_counts(rows, s.cosine), "vec_id long, n long"))
+    return sized.filter("core").select("vec_id", (F.col("n_core") - F.col("weight")).alias("n")).union(compared).groupBy("vec_id").agg(F.sum("n").alias("n"))
 
 
 def link_vectors(embeddings: DataFrame, settings: DescentSettings = DescentSettings()) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,7 +151,7 @@ def test_links_between_groups_of_copies(spark):
     assert {(r.n_links, r.component_id) for r in found} == {(299, 0)} and len(found) == 300
 
 
-def test_lone_pairs_are_found_in_a_large_label(spark):
+def test_lone_pairs_are_found_in_a_large_label(spark, scratch_dir):
     """One vector in a hundred has a single partner and no other near neighbour."""
     rng = np.random.default_rng(3)
     x = rng.normal(size=(20_000, 64))
@@ -160,10 +161,27 @@ def test_lone_pairs_are_found_in_a_large_label(spark):
     x[-200:] = 0.94 * x[:200] + np.sqrt(1 - 0.94 ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
     table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x.astype(np.float32)), pa.list_(pa.float32())),
                       "label": np.zeros(len(x), np.int32)})
-    found = neighbour_descent.link_vectors(spark.createDataFrame(table)).filter("n_links = 1 and not kept").count()
+    pq.write_table(table, f"{scratch_dir}/vectors.parquet")
+    found = neighbour_descent.link_vectors(spark.read.parquet(f"{scratch_dir}/vectors.parquet")).filter("n_links = 1 and not kept").count()
     assert 196 <= found <= 200
 
 
+def test_dense_group_ends_and_counts_every_link(spark, scratch_dir):
+    """Ten thousand near copies of one vector, and a vector that only some of them link with."""
+    rng = np.random.default_rng(5)
+    x = np.eye(64)[0] + 0.025 * rng.normal(size=(10_000, 64))
+    x[-1] = 0.94 * np.eye(64)[0] + np.sqrt(1 - 0.94 ** 2) * np.eye(64)[1]
+    x = x.astype(np.float32)
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x), pa.list_(pa.float32())), "label": np.zeros(len(x), np.int32)})
+    pq.write_table(table, f"{scratch_dir}/vectors.parquet")
+    found = neighbour_descent.link_vectors(spark.read.parquet(f"{scratch_dir}/vectors.parquet")).toPandas().set_index("vec_id").sort_index()
+    assert len(found) == len(x) and (found["component_id"] == 0).all()
+    unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    asked = np.append(np.arange(0, len(x), 100), len(x) - 1)
+    links = (unit[asked] @ unit.T >= 0.93).sum(axis=1) - 1
+    assert (found["n_links"].to_numpy()[asked] == links).all() and 0 < links[-1] < len(x) - 1
+
+
 def test_preference_pairs(spark):
     """Made-up chats: one common turn, then different answers; a side without turns; equal sides."""
     rows = [(1, "chosen", 0, "user", "hi"), (1, "chosen", 1, "assistant", "good"), (1, "rejected", 0, "user", "hi"),
