@@ -12,8 +12,8 @@ Recall is audited with planted partners.  Some vectors get a made-up partner at
 the linking angle, the hardest one to find.  Partners search for neighbours like
 all others but are nobody's neighbour, and turns are added until nearly all of
 them have found a link.  The number of turns so follows the table's size, and
-rare links need no larger sample.  In a dense group a partner links with several
-vectors, any of which ties it to the group, so such groups need few turns.
+rare links need no larger sample.  Any link ties a partner to its group.  Large
+groups of loose copies, where many partners have a single link, need many turns.
 
 Links themselves are counted exactly within the groups that the graph connects.
 Vectors near their group's centre are all linked with each other and need no

@@ -166,10 +166,11 @@ def test_lone_pairs_are_found_in_a_large_label(spark, scratch_dir):
     assert 196 <= found <= 200
 
 
-def test_dense_group_ends_and_counts_every_link(spark, scratch_dir):
-    """Ten thousand near copies of one vector, and a vector that only some of them link with."""
+def test_dense_group_in_several_bands(spark, scratch_dir, monkeypatch):
+    """Two thousand near copies of one vector, and a vector that only some of them link with."""
+    monkeypatch.setattr(neighbour_descent, "BAND", 600)
     rng = np.random.default_rng(5)
-    x = np.eye(64)[0] + 0.025 * rng.normal(size=(10_000, 64))
+    x = np.eye(64)[0] + 0.025 * rng.normal(size=(2_000, 64))
     x[-1] = 0.94 * np.eye(64)[0] + np.sqrt(1 - 0.94 ** 2) * np.eye(64)[1]
     x = x.astype(np.float32)
     table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x), pa.list_(pa.float32())), "label": np.zeros(len(x), np.int32)})
@@ -177,7 +178,7 @@ def test_dense_group_ends_and_counts_every_link(spark, scratch_dir):
     found = neighbour_descent.link_vectors(spark.read.parquet(f"{scratch_dir}/vectors.parquet")).toPandas().set_index("vec_id").sort_index()
     assert len(found) == len(x) and (found["component_id"] == 0).all()
     unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
-    asked = np.append(np.arange(0, len(x), 100), len(x) - 1)
+    asked = np.append(np.arange(0, len(x), 20), len(x) - 1)
     links = (unit[asked] @ unit.T >= 0.93).sum(axis=1) - 1
     assert (found["n_links"].to_numpy()[asked] == links).all() and 0 < links[-1] < len(x) - 1
 
