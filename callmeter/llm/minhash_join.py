@@ -3,19 +3,18 @@
 A document is the set of its word shingles.  Its signature holds, for each of
 several hash functions, the least hash of the set; two documents agree in a
 coordinate with a chance equal to their similarity.  Documents are posted under
-their coordinate-value pairs, pairs that agree in enough coordinates become
-candidates, and the full shingle sets decide.
+a few coordinates at a time, those that share a posting list are compared, and
+the full shingle sets decide.
 
 What keeps the join small:
 
 * Documents with equal sets form one class, and one of them stands for it.
-* Prefix: a pair that agrees in ``min_matches`` coordinates must meet under one
-  of the rarest values of either, so only those are posted.  Values of one
-  document, and documents with too few shared values, drop out.
-* Skip: every posting list is first compared with its smallest member alone.
-  Pairs already connected that way are skipped.
-* What is still apart in the end is paired within short lists, and compared
-  block by block within long ones, so that no long list is written out in pairs.
+* Posting lists are merged by their smallest member, so that documents that
+  share many lists meet once or a few times, not once for each list.
+* In a crowded group every document is first compared with the smallest member
+  alone.  Those similar to it are not compared with each other.
+* The rest is compared block by block, and a task returns no more links than
+  its documents need to stay connected.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from callmeter.llm.components import connected_components, stored
 from callmeter.llm.words import hash_words, mix, split_words, text_slices
@@ -36,21 +35,22 @@ from callmeter.llm.words import hash_words, mix, split_words, text_slices
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BLOCK = 4096
 CROWD = 64
-BLOCK_DOCS, BLOCK_SHINGLES = 256, 1 << 17
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 18
 
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """``min_matches`` of ``coordinates`` must agree before the full sets are compared.
+    """Documents that agree in all ``joint`` coordinates of one posting key are compared.
 
-    At a similarity of exactly 0.75 about 48 of 64 coordinates agree; fewer
-    than 30 happens about once in ten million pairs.
+    The coordinates make ``coordinates / joint`` keys.  At a similarity of
+    exactly 0.75 two documents share none of 32 keys about once in forty
+    million pairs.
     """
 
     shingle_words: int = 5
     similarity_pct: int = 75
-    coordinates: int = 64
-    min_matches: int = 30
+    coordinates: int = 96
+    joint: int = 3
     seed: int = 20260401
 
 
@@ -71,13 +71,16 @@ def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])] if count else shingles
 
 
-def _signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Posting keys of a set: the least 32-bit hash of each coordinate, with the coordinate's number."""
+def _signature(shingles: np.ndarray, factors: np.ndarray, joint: int) -> np.ndarray:
+    """Posting keys of a set: the least hashes of ``joint`` coordinates each, with the key's number."""
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(shingles), BLOCK):
         block = shingles[start:start + BLOCK]
         least = np.minimum(least, (factors[:, None] * block[None, :]).min(axis=1))
-    return ((least >> np.uint64(32)) * np.uint64(len(factors)) + np.arange(len(factors), dtype=np.uint64)).view(np.int64)
+    keys = np.arange(len(factors) // joint, dtype=np.uint64)
+    for column in least[:len(keys) * joint].reshape(-1, joint).T:
+        keys = mix(keys * STEP + column)
+    return keys.view(np.int64)
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -> Iterator[pa.RecordBatch]:
@@ -87,7 +90,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], settings: JoinSettings) -
         for shingles in _sets(batch.column(1), settings.shingle_words):
             sizes.append(len(shingles))
             prints.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
-            keys.append(_signature(shingles, factors) if len(shingles) else None)
+            keys.append(_signature(shingles, factors, settings.joint) if len(shingles) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
              pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_print", "keys"])
@@ -99,37 +102,26 @@ def _set_rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def _postings(classes: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Post each class under its rarest shared values, as many as the threshold asks for."""
+def _groups(classes: DataFrame) -> DataFrame:
+    """Rows ``head, node``: each class with the smallest members of the posting lists that it shares."""
     posts = classes.select("node", F.explode("keys").alias("key"))
-    shared = posts.groupBy("key").agg(F.count("*").alias("posted")).filter("posted > 1")
-    listed = (posts.join(shared, "key").groupBy("node")
-              .agg(F.sort_array(F.collect_list(F.struct("posted", "key"))).alias("own"))
-              .filter(F.size("own") >= settings.min_matches))
-    return listed.select("node", F.explode(F.slice("own", F.lit(1), F.size("own") - (settings.min_matches - 1)))
-                         .alias("post")).select("node", "post.key", "post.posted")
+    heads = posts.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("posted")).filter("posted > 1")
+    return posts.join(heads, "key").select("head", "node").distinct()
 
 
-def _similar(pairs: DataFrame, profiles: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Keep the pairs ``(a, b)`` that agree in enough coordinates and whose full sets are similar."""
-    agreed = (pairs.join(profiles.toDF("a", "size_a", "keys_a"), "a").join(profiles.toDF("b", "size_b", "keys_b"), "b")
-              .filter(100 * F.least("size_a", "size_b") >= settings.similarity_pct * F.greatest("size_a", "size_b"))
-              .filter(F.size(F.array_intersect("keys_a", "keys_b")) >= settings.min_matches).select("a", "b"))
-    both = stored(agreed).join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - common
-    return both.filter(100 * common >= settings.similarity_pct * union).select("a", "b")
+def _similar(one: str, two: str, similarity_pct: int) -> Column:
+    common = F.size(F.array_intersect(one, two))
+    return 100 * common >= similarity_pct * (F.size(one) + F.size(two) - common)
 
 
-def _apart(posts: DataFrame, grouped: DataFrame) -> DataFrame:
-    """Postings ``key, node, part, posted`` under keys that still hold documents of several groups."""
-    placed = posts.join(grouped, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
-    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("posted"))
-    return placed.join(split.filter("low != high").select("key", "posted"), "key")
-
-
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+def _members(groups: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Rows ``head, node, shingles, near``; ``near`` marks members of crowded groups that are similar to the head."""
+    crowded = groups.groupBy("head").agg(F.count("*").alias("members")).filter(F.col("members") > CROWD)
+    heads = (sets.join(crowded, F.col("doc_id") == F.col("head")).groupBy("head")
+             .agg(F.min("shingles").alias("head_set")))
+    near = F.coalesce(_similar("shingles", "head_set", settings.similarity_pct), F.lit(False))
+    return (groups.join(sets, F.col("node") == F.col("doc_id")).join(heads, "head", "left")
+            .select("head", "node", "shingles", near.alias("near")))
 
 
 def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -142,53 +134,63 @@ def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     total = np.zeros((len(left), len(right)), np.float32)
     for start in range(0, int(place[-1]) + 1 if len(place) else 0, BLOCK):
         part = slice(*np.searchsorted(place, [start, start + BLOCK]))
-        holds = np.zeros((len(left) + len(right), BLOCK), np.float32)
+        holds = np.zeros((len(left) + len(right), min(BLOCK, int(place[-1]) + 1 - start)), np.float32)
         holds[rows[part], place[part] - start] = 1
         total += holds[:len(left)] @ holds[len(left):].T
     return total
 
 
-def _block_rows(batches: Iterator[pa.RecordBatch], similarity_pct: int) -> Iterator[pa.RecordBatch]:
-    """Similar pairs of different groups between two blocks of documents."""
-    for batch in batches:
-        for one, two in zip(batch.column(0), batch.column(1)):
-            sides = []
-            for block in (one.values, two.values):
-                sets = block.field("shingles")
-                cuts = sets.offsets.to_numpy()
-                flat = sets.values.to_numpy()
-                sides.append((block.field("node").to_numpy(), block.field("part").to_numpy(), [flat[i:j] for i, j in zip(cuts[:-1], cuts[1:])]))
-            (a, part_a, left), (b, part_b, right) = sides
-            common = _common(left, right)
-            union = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])[None, :] - common
-            rows, columns = np.nonzero((100 * common >= similarity_pct * union) & (part_a[:, None] != part_b[None, :]))
-            yield pa.RecordBatch.from_arrays([pa.array(a[rows]), pa.array(b[columns])], ["a", "b"])
-
-
-def _crowded_links(crowded: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Links within long posting lists ``crowded(key, posted, node, part)``, compared in blocks.
-
-    A list of documents that are all nearly similar has very many pairs; only
-    blocks of documents are joined, and only links leave a task.  Documents of
-    one list share a block when their sets are of like size, so that blocks far
-    apart in size are never compared.  A large part fills blocks of its own,
-    which are compared with the rest of the list but not with each other.
+def _spanning(similar: np.ndarray) -> tuple[list[int], list[int]]:
+    """Rows and columns of as few entries of a link matrix as keep everything connected."""
+    rows, columns = [], []
+    open_rows, open_columns = similar.any(axis=1), similar.any(axis=0)
+    while open_rows.any():
+        todo = [int(open_rows.argmax())]
+        open_rows[todo] = False
+        while todo:
+            row = todo.pop()
+            for column in np.flatnonzero(similar[row] & open_columns).tolist():
+                open_columns[column] = False
+                more = np.flatnonzero(similar[:, column] & open_rows).tolist()
+                open_rows[more] = False
+                rows += [row, *more]
+                columns += [column] * (1 + len(more))
+                todo += more
+    return rows, columns
+
+
+def _block_links(docs: pa.Table, similarity_pct: int) -> pa.Table:
+    """Links between the documents of two blocks, or within one."""
+    slots, nodes = docs["slot"].to_numpy(), docs["node"].to_numpy()
+    shingles = docs["shingles"].combine_chunks()
+    cuts, flat = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+    one, two = np.flatnonzero(slots == docs["low"][0].as_py()), np.flatnonzero(slots == docs["high"][0].as_py())
+    left, right = ([flat[cuts[i]:cuts[i + 1]] for i in side] for side in (one, two))
+    common = _common(left, right)
+    union = np.array([len(x) for x in left])[:, None] + np.array([len(x) for x in right])[None, :] - common
+    rows, columns = _spanning(100 * common >= similarity_pct * union)
+    return pa.table({"a": pa.array(nodes[one[rows]], pa.int64()), "b": pa.array(nodes[two[columns]], pa.int64())})
+
+
+def _block_pairs(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Links within groups, other than between two documents that are both near the head.
+
+    Members are dealt into blocks of bounded size, first those that are not
+    near the head, and every two blocks that can hold a new link meet in a task.
     """
-    held = crowded.groupBy("key", "part").agg(F.count("*").alias("held"))
-    size = F.size("shingles")
-    room = F.greatest(F.lit(1), F.least(F.lit(BLOCK_DOCS), F.floor(F.lit(BLOCK_SHINGLES) / size)))
-    own = F.col("held") > F.col("room") / 2
-    slots = F.ceil(F.when(own, F.col("held")).otherwise(F.col("posted")) / F.col("room"))
-    blocks = (crowded.join(held, ["key", "part"]).join(sets, F.col("node") == F.col("doc_id"))
-              .withColumn("room", room)
-              .groupBy("key", F.floor(F.log(101 / settings.similarity_pct, size)).alias("band"),
-                       F.when(own, F.col("part")).alias("owner"),
-                       F.pmod(F.xxhash64(F.when(own, F.col("node")).otherwise(F.col("part"))), slots).alias("slot"))
-              .agg(F.collect_list(F.struct("node", "part", "shingles")).alias("docs"))
-              .select("key", "band", "owner", F.struct("band", "owner", "slot").alias("block"), "docs"))
-    pairs = (blocks.toDF("key", "band", "owner", "block", "one").join(blocks.toDF("key", "band2", "owner2", "block2", "two"), "key")
-             .filter("block <= block2 and band2 - band <= 1 and (owner is null or owner2 is null or owner != owner2)"))
-    return pairs.select("one", "two").mapInArrow(partial(_block_rows, similarity_pct=settings.similarity_pct), "a long, b long").distinct()
+    share = F.size("shingles") / BLOCK_SHINGLES + 1 / BLOCK_DOCS
+    blocks = (members.groupBy("head").agg(
+        F.ceil(F.sum(F.when(~F.col("near"), share).otherwise(0.0))).alias("far_blocks"),
+        F.ceil(F.sum(F.when(F.col("near"), share).otherwise(0.0))).alias("near_blocks"))
+        .filter("far_blocks > 1 or near_blocks > 0"))
+    far, near = F.coalesce("far_blocks", F.lit(1)), F.coalesce("near_blocks", F.lit(0))
+    slot = F.when(F.col("near"), far + F.pmod(F.xxhash64("node"), near)).otherwise(F.pmod(F.xxhash64("node"), far))
+    others = F.when(F.col("near"), far).otherwise(far + near)
+    met = (members.join(blocks, "head", "left").filter(far > 0)
+           .select("head", "node", "shingles", slot.alias("slot"), F.explode(F.sequence(F.lit(0).cast("long"), others - 1)).alias("other"))
+           .select("head", F.least("slot", "other").alias("low"), F.greatest("slot", "other").alias("high"), "slot", "node", "shingles"))
+    return met.groupBy("head", "low", "high").applyInArrow(
+        lambda docs: _block_links(docs, settings.similarity_pct), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -207,27 +209,16 @@ def near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
     signed = stored(texts.mapInArrow(partial(_signature_rows, settings=settings),
                                      "doc_id long, n_shingles long, set_print binary, keys array<long>"))
     usable = signed.filter("doc_id is not null and n_shingles > 0")
-    classes = stored(usable.groupBy("set_print").agg(
-        F.min("doc_id").alias("node"), F.any_value("n_shingles").alias("n_shingles"), F.any_value("keys").alias("keys")))
-    posts = stored(_postings(classes, settings))
-
-    heads = posts.groupBy("key").agg(F.min("node").alias("a"))
-    tried = posts.join(heads, "key").filter("node != a").select("a", F.col("node").alias("b")).distinct()
-    # Whoever shares a posting list is in one of these pairs.  Texts are read once more for their full sets.
-    tried = stored(tried)
-    met = stored(tried.select(F.explode(F.array("a", "b")).alias("node")).distinct())
-    profiles = stored(classes.join(met, "node", "left_semi").select("node", "n_shingles", "keys"))
-    sets = stored(texts.join(met, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
-        partial(_set_rows, width=settings.shingle_words), "doc_id long, shingles array<long>"))
-    links = stored(_similar(tried, profiles, sets, settings))
-    known = connected_components(links, turns=1).groupBy("node").agg(F.min("component").alias("component"))
-    apart = stored(_apart(posts, known))
-    few = apart.filter(F.col("posted") <= CROWD).select("key", "node", "part")
-    rest = _ordered(few.join(few.toDF("key", "other", "other_part"), "key").filter("node < other and part != other_part").select("node", "other"))
-    more = _similar(rest, profiles, sets, settings).union(_crowded_links(apart.filter(F.col("posted") > CROWD), sets, settings))
+    classes = stored(usable.groupBy("set_print").agg(F.min("doc_id").alias("node"), F.any_value("keys").alias("keys")))
+    groups = stored(_groups(classes))
+    # Texts are read once more for the full sets of the documents that share a posting list.
+    sets = stored(texts.join(groups.select("node").distinct(), F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
+        partial(_set_rows, width=settings.shingle_words), "doc_id long, shingles array<long>").filter(F.size("shingles") > 0))
+    members = stored(_members(groups, sets, settings))
+    links = members.filter("near").select(F.col("head").alias("a"), F.col("node").alias("b"))
 
     copies = usable.join(classes.select("set_print", "node"), "set_print").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    found = connected_components(links.union(more).union(copies))
+    found = connected_components(links.union(_block_pairs(members, settings)).union(copies))
     component = F.coalesce("component", "doc_id")
     return (signed.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),

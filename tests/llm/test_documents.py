@@ -96,6 +96,27 @@ def test_long_posting_lists_give_the_same_groups(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in minhash_join.near_duplicates(table).collect()} == pairs
 
 
+def test_crowded_near_duplicates_take_few_jobs(spark):
+    """Made-up texts, all nearly similar, more than are compared without their smallest member first."""
+    rng = random.Random(3)
+    rows = []
+    for n in range(90):
+        words = [f"b{i}" for i in range(80)]
+        for at in rng.sample(range(80), rng.randint(2, 6)):
+            words[at] = f"w{rng.randrange(10**6)}"
+        rows.append((n, " ".join(words)))
+    context = spark.sparkContext
+    context.setJobGroup("crowded", "near duplicates of a crowded table")
+    try:
+        got = {r.doc_id: r.component_id for r in minhash_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    sets = [_shingles(text) for _, text in rows]
+    linked = {n for a, b in itertools.combinations(range(90), 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) for n in (a, b)}
+    assert linked and {n for n in got if list(got.values()).count(got[n]) > 1} == linked
+    assert len(context.statusTracker().getJobIdsForGroup("crowded")) < 68
+
+
 def _repeated(words: list[str]) -> int:
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
     covered = {j for i, w in enumerate(windows) if windows.count(w) > 1 for j in (i, i + 1, i + 2)}
